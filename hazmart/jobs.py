@@ -10,9 +10,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazmart.plans import catalog, classification, inventory, shipping
+from hazmart.plans import (
+    approximate,
+    audits,
+    catalog,
+    catalog_reports,
+    classification,
+    hierarchy,
+    ingest,
+    inventory,
+    refresh,
+    shipping,
+    shipping_reports,
+    stock_reports,
+)
 from hazmart.sources.tables import Inputs
 
+# Threshold of the large-order report when the caller gives none: orders
+# whose hazardous pick total exceeds this many units.
+DEFAULT_ORDER_LIMIT = 100
+
 
 def _inputs(spark: SparkSession, location: str) -> Inputs:
     return Inputs(spark, location)
@@ -81,3 +98,216 @@ def order_totals(spark: SparkSession, location: str, as_of=None) -> DataFrame:
 def product_catalog(spark: SparkSession, location: str) -> DataFrame:
     """Denormalized catalog: product x class x supplier with status, reason and country."""
     return catalog.product_catalog(_inputs(spark, location))
+
+
+# Stock breakdowns ----------------------------------------------------------
+
+def stock_by_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """Hazardous stock totals per warehouse: products, quantities, value and unpriced rows."""
+    return stock_reports.stock_by_warehouse(_inputs(spark, location))
+
+
+def stock_by_owner_supplier(spark: SparkSession, location: str) -> DataFrame:
+    """Hazardous stock totals per owning supplier, unknown owners as one group."""
+    return stock_reports.stock_by_owner_supplier(_inputs(spark, location))
+
+
+def stock_by_hazard_class(spark: SparkSession, location: str) -> DataFrame:
+    """Hazardous stock per warehouse and product hazard class."""
+    return stock_reports.stock_by_hazard_class(_inputs(spark, location))
+
+
+def stock_by_un_number(spark: SparkSession, location: str) -> DataFrame:
+    """Hazardous stock on hand per product UN number."""
+    return stock_reports.stock_by_un_number(_inputs(spark, location))
+
+
+def lithium_battery_stock(spark: SparkSession, location: str) -> DataFrame:
+    """Stock of products declared as lithium batteries, per warehouse."""
+    return stock_reports.lithium_battery_stock(_inputs(spark, location))
+
+
+def top_stock_value_per_warehouse(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    """The most valuable hazardous products of each warehouse, ties kept."""
+    return stock_reports.top_stock_value_per_warehouse(_inputs(spark, location), k)
+
+
+def unpriced_hazmat_stock(spark: SparkSession, location: str) -> DataFrame:
+    """Hazardous stock rows without a wholesale price."""
+    return stock_reports.unpriced_hazmat_stock(_inputs(spark, location))
+
+
+def unbinned_hazmat_stock(spark: SparkSession, location: str) -> DataFrame:
+    """Hazardous stock per product and warehouse with no listed storage bin."""
+    return stock_reports.unbinned_hazmat_stock(_inputs(spark, location))
+
+
+def stocked_not_shipped(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Hazardous products in stock with no pick in the trailing window."""
+    return stock_reports.stocked_not_shipped(_inputs(spark, location), as_of)
+
+
+def days_of_cover(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Days the available stock of each product lasts at its recent pick rate."""
+    return stock_reports.days_of_cover(_inputs(spark, location), as_of)
+
+
+def location_fanout_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Location-table rows per stock row of each product and warehouse."""
+    return stock_reports.location_fanout_audit(_inputs(spark, location))
+
+
+def stock_rows_dropped_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Hazardous inventory rows per first reason they miss the quantity table."""
+    return stock_reports.stock_rows_dropped_audit(_inputs(spark, location))
+
+
+# Shipping breakdowns -------------------------------------------------------
+
+def monthly_hazmat_shipments(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Monthly hazardous picks per warehouse: lines, orders, products and quantity."""
+    return shipping_reports.monthly_hazmat_shipments(_inputs(spark, location), as_of)
+
+
+def shipments_by_hazard_class_month(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Monthly hazardous picks per hazard class."""
+    return shipping_reports.shipments_by_hazard_class_month(_inputs(spark, location), as_of)
+
+
+def shipments_by_un_number(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Hazardous picks per UN number over the trailing window."""
+    return shipping_reports.shipments_by_un_number(_inputs(spark, location), as_of)
+
+
+def shipments_month_over_month(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Monthly hazardous pick quantity per warehouse against the previous month."""
+    return shipping_reports.shipments_month_over_month(_inputs(spark, location), as_of)
+
+
+def shipments_running_total(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Cumulative monthly hazardous pick quantity per warehouse."""
+    return shipping_reports.shipments_running_total(_inputs(spark, location), as_of)
+
+
+def top_shipped_products(spark: SparkSession, location: str, as_of=None, k: int = 20) -> DataFrame:
+    """The hazardous products picked in the largest quantity, ties kept."""
+    return shipping_reports.top_shipped_products(_inputs(spark, location), as_of, k=k)
+
+
+def order_hazard_class_mix(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Per order, the distinct hazard classes picked together."""
+    return shipping_reports.order_hazard_class_mix(_inputs(spark, location), as_of)
+
+
+def orders_over_hazmat_limit(spark: SparkSession, location: str, limit: int = DEFAULT_ORDER_LIMIT,
+                             as_of=None) -> DataFrame:
+    """Orders whose hazardous pick total exceeds ``limit``."""
+    return shipping_reports.orders_over_hazmat_limit(_inputs(spark, location), limit, as_of)
+
+
+def hu_indicator_split(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Monthly hazardous picks split by handling-unit indicator."""
+    return shipping_reports.hu_indicator_split(_inputs(spark, location), as_of)
+
+
+def order_type_mix(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Hazardous picks per order type and month, live and non-live."""
+    return shipping_reports.order_type_mix(_inputs(spark, location), as_of)
+
+
+def shipped_not_stocked(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Hazardous products picked in the window with no positive stock now."""
+    return shipping_reports.shipped_not_stocked(_inputs(spark, location), as_of)
+
+
+# Catalog and supplier breakdowns -------------------------------------------
+
+def supplier_hazmat_portfolio(spark: SparkSession, location: str) -> DataFrame:
+    """Per supplier, live hazardous SKUs with their hazard classes and UN numbers."""
+    return catalog_reports.supplier_hazmat_portfolio(_inputs(spark, location))
+
+
+def supplier_group_portfolio(spark: SparkSession, location: str) -> DataFrame:
+    """Live hazardous SKUs rolled up to each supplier group's top parent."""
+    return catalog_reports.supplier_group_portfolio(_inputs(spark, location))
+
+
+def status_reason_breakdown(spark: SparkSession, location: str) -> DataFrame:
+    """Hazardous SKUs per catalog status and status reason."""
+    return catalog_reports.status_reason_breakdown(_inputs(spark, location))
+
+
+def live_hazmat_by_country(spark: SparkSession, location: str) -> DataFrame:
+    """Live hazardous SKUs and suppliers per product country."""
+    return catalog_reports.live_hazmat_by_country(_inputs(spark, location))
+
+
+def live_skus_without_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Live hazardous SKU and supplier pairs with no declaration from that supplier."""
+    return catalog_reports.live_skus_without_profile(_inputs(spark, location))
+
+
+def supplier_parent_rollup(spark: SparkSession, location: str) -> DataFrame:
+    """Each supplier's top parent through any number of parent links."""
+    return hierarchy.supplier_parent_rollup(_inputs(spark, location)["supplier_master"])
+
+
+# Audits ----------------------------------------------------------------------
+
+def profile_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    """Hazard attributes on which a product's declarations disagree."""
+    return audits.profile_conflicts(_inputs(spark, location)["hazmat_classification"])
+
+
+def classification_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """Hazardous products with attributes never declared."""
+    return audits.classification_gaps(_inputs(spark, location)["hazmat_classification"])
+
+
+def store_order_parse_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Orders by outcome of parsing the store order number."""
+    return audits.store_order_parse_audit(_inputs(spark, location)["warehouse_order"])
+
+
+def duplicate_pick_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Repeated rows and repeated ids in the transaction log."""
+    return audits.duplicate_pick_audit(_inputs(spark, location)["tran_log"])
+
+
+def ingest_validate_inputs(spark: SparkSession, location: str) -> DataFrame:
+    """Validate the twelve inputs against their declared schemas and count them."""
+    return ingest.ingest_validate_inputs(_inputs(spark, location))
+
+
+# Approximate statistics ------------------------------------------------------
+
+def approx_distinct_orders(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Estimated distinct hazardous orders per warehouse and month."""
+    return approximate.approx_distinct_orders(_inputs(spark, location), as_of)
+
+
+def approx_pick_quantiles(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Approximate median and 95th percentile of pick quantity per hazard class."""
+    return approximate.approx_pick_quantiles(_inputs(spark, location), as_of)
+
+
+def approx_heavy_products(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Products with at least one percent of hazardous pick lines."""
+    return approximate.approx_heavy_products(_inputs(spark, location), as_of)
+
+
+# Refresh -----------------------------------------------------------------------
+
+def refresh_marts(spark: SparkSession, location: str, target: str | None = None, as_of=None) -> DataFrame:
+    """Rebuild and publish the five reporting tables; returns (mart, row_count).
+
+    Without ``target`` the tables go to a new folder under the session's
+    checkpoint folder.
+    """
+    target = target or refresh.shared_folder(spark, "refresh")
+    return refresh.refresh_marts(_inputs(spark, location), target, as_of)
+
+
+def refresh_restart(spark: SparkSession, location: str, target: str, as_of=None) -> DataFrame:
+    """Finish a stopped refresh at ``target`` with the same inputs and run date."""
+    return refresh.refresh_restart(_inputs(spark, location), target, as_of)

@@ -24,6 +24,7 @@ from hazmart.plans import (
     shipping_reports,
     stock_reports,
 )
+from hazmart.sources.storage import shared_folder
 from hazmart.sources.tables import Inputs
 
 # Threshold of the large-order report when the caller gives none: orders
@@ -304,7 +305,7 @@ def refresh_marts(spark: SparkSession, location: str, target: str | None = None,
     Without ``target`` the tables go to a new folder under the session's
     checkpoint folder.
     """
-    target = target or refresh.shared_folder(spark, "refresh")
+    target = target or shared_folder(spark, "refresh")
     return refresh.refresh_marts(_inputs(spark, location), target, as_of)
 
 

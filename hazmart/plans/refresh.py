@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import functools
 import os
-import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -48,23 +47,6 @@ _STATE_SCHEMA = T.StructType([
 ])
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the session's checkpoint folder (the cluster's shared storage).
-
-    A local-mode session without a checkpoint folder gets a fresh temporary
-    one (one machine, so local disk is shared); a cluster session must name
-    its shared folder in ``spark.checkpoint.dir``.
-    """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("no target given and spark.checkpoint.dir is not set")
-        base = tempfile.mkdtemp(prefix="hazmart-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir()
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
-
-
 def _write_state(spark: SparkSession, target: str, run_id: str, as_of: str, inputs: str, status: str) -> None:
     state = spark.createDataFrame([(run_id, as_of, inputs, status)], _STATE_SCHEMA)
     state.coalesce(1).write.mode("overwrite").parquet(os.path.join(target, "_refresh"))

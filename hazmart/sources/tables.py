@@ -123,6 +123,10 @@ class Inputs(Mapping):
             _BOUND_PROOFS[key] = proof
         return _BOUND_PROOFS[key]
 
+    def with_table(self, table: str, df: DataFrame) -> "Inputs":
+        """A copy of these inputs with one table replaced (for example by a filtered slice)."""
+        return Inputs(self.spark, self.location, {**self._frames, table: df})
+
     def register(self, tables: Iterable[str] | None = None, prefix: str = "") -> list[str]:
         """Register tables as temporary views for SQL users of the same session."""
         names = []

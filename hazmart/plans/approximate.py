@@ -1,8 +1,9 @@
 """Approximate pick statistics for dashboards that trade exactness for one cheap pass.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Spark's
-Greenwald-Khanna summaries; both merge partial sketches across tasks, so
-group size never concentrates work in one task.
+Distinct counts use DataSketches HLL sketches (exact coupon lists while a
+group is small, a fixed-size register array once it is large) and quantiles
+use Spark's Greenwald-Khanna summaries; both merge partial sketches across
+tasks, so group size never concentrates work in one task.
 """
 
 from __future__ import annotations
@@ -17,11 +18,15 @@ from hazmart.sources.tables import Inputs
 
 
 def approx_distinct_orders(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS,
-                           relative_sd: float = 0.02) -> DataFrame:
-    """Per warehouse label and month: exact lines and an HLL++ estimate of distinct orders."""
+                           lg_config_k: int = 14) -> DataFrame:
+    """Per warehouse label and month: exact lines and an HLL sketch estimate of distinct orders.
+
+    ``lg_config_k`` 14 gives 2^14 registers (relative error about 0.8%)
+    and a sketch of a few kilobytes per group.
+    """
     return shipping_details(inputs, as_of, months).groupBy("warehouse_label", "month_start").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("order_number", relative_sd).cast("double").alias("orders_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_number", lg_config_k)).cast("double").alias("orders_estimate"))
 
 
 def approx_pick_quantiles(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS,

@@ -16,7 +16,9 @@ from hazmart.plans import (
     catalog,
     catalog_reports,
     classification,
+    forecast,
     hierarchy,
+    imputation,
     ingest,
     inventory,
     refresh,
@@ -297,6 +299,18 @@ def approx_heavy_products(spark: SparkSession, location: str, as_of=None) -> Dat
     return approximate.approx_heavy_products(_inputs(spark, location), as_of)
 
 
+# Models ----------------------------------------------------------------------
+
+def hazard_class_imputation(spark: SparkSession, location: str) -> DataFrame:
+    """Suggested hazard class and UN number for declarations that lack them."""
+    return imputation.hazard_class_imputation(_inputs(spark, location))
+
+
+def pick_volume_forecast(spark: SparkSession, location: str, as_of=None, horizon: int = 3) -> DataFrame:
+    """Forecast of the next months' hazardous pick quantity per warehouse."""
+    return forecast.pick_volume_forecast(_inputs(spark, location), as_of, horizon=horizon)
+
+
 # Refresh -----------------------------------------------------------------------
 
 def refresh_marts(spark: SparkSession, location: str, target: str | None = None, as_of=None) -> DataFrame:

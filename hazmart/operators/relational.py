@@ -99,3 +99,16 @@ def with_group_total(df: DataFrame, keys: Sequence[str], value_col: str, total_c
     present = functools.reduce(lambda acc, k: acc & F.col(k).isNotNull(), keys[1:], F.col(keys[0]).isNotNull())
     totals = df.groupBy(*keys).agg(F.sum(value_col).alias(total_col)).where(present)
     return df.join(totals, on=list(keys), how="left")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint folder and read it from there.
+
+    This cuts the lineage of a result that several later stages read: they
+    scan the written files instead of recomputing the plan, and a lost
+    executor costs a re-read, not a recomputation. Without a checkpoint
+    folder the result is kept in executor memory and disk instead.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()

@@ -16,12 +16,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint into the session's checkpoint folder when one is configured."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+from hazmart.operators.relational import materialize
 
 
 def supplier_parent_rollup(suppliers: DataFrame, checkpoint_every: int = 4) -> DataFrame:
@@ -56,7 +51,7 @@ def supplier_parent_rollup(suppliers: DataFrame, checkpoint_every: int = 4) -> D
             "is_top",
         )
         if (i + 1) % checkpoint_every == 0:
-            state = _cut_lineage(state)
+            state = materialize(state)
     # The pointer now sits on a top, or (for cycles) on the cycle, where the
     # pointer's own window of 2^rounds >= N nodes spans the whole cycle.
     target = state.select(F.col("node").alias("ptr"), F.col("is_top").alias("ptr_is_top"),

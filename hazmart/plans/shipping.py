@@ -105,6 +105,13 @@ def shipping_details(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS) -
     return matched.select(*_pick_line_projection([F.col("item_number").alias("hazmat_product_id")])).distinct()
 
 
+def shipping_with_warehouse(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """The shipping rows with the log's warehouse id (kept even when the label is NULL)."""
+    matched = matched_picks(hazardous_picks(inputs, as_of, months), inputs)
+    return matched.select(*_pick_line_projection([F.col("item_number").alias("hazmat_product_id"),
+                                                  "warehouse_id"])).distinct()
+
+
 def order_totals(shipping: DataFrame) -> DataFrame:
     """Hazardous quantity per order number over the shipping rows (partial aggregation before the shuffle)."""
     return shipping.groupBy("order_number").agg(F.sum("tran_qty").alias("total_hazmat_qty"))

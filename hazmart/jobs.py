@@ -125,6 +125,11 @@ def stock_by_un_number(spark: SparkSession, location: str) -> DataFrame:
     return stock_reports.stock_by_un_number(_inputs(spark, location))
 
 
+def stock_by_packing_group(spark: SparkSession, location: str) -> DataFrame:
+    """Hazardous stock per warehouse and most severe declared packing group."""
+    return stock_reports.stock_by_packing_group(_inputs(spark, location))
+
+
 def lithium_battery_stock(spark: SparkSession, location: str) -> DataFrame:
     """Stock of products declared as lithium batteries, per warehouse."""
     return stock_reports.lithium_battery_stock(_inputs(spark, location))
@@ -135,6 +140,11 @@ def top_stock_value_per_warehouse(spark: SparkSession, location: str, k: int = 1
     return stock_reports.top_stock_value_per_warehouse(_inputs(spark, location), k)
 
 
+def bin_hazard_mix(spark: SparkSession, location: str) -> DataFrame:
+    """Hazard classes stored together in each reported bin."""
+    return stock_reports.bin_hazard_mix(_inputs(spark, location))
+
+
 def unpriced_hazmat_stock(spark: SparkSession, location: str) -> DataFrame:
     """Hazardous stock rows without a wholesale price."""
     return stock_reports.unpriced_hazmat_stock(_inputs(spark, location))

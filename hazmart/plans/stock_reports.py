@@ -170,3 +170,44 @@ def stock_rows_dropped_audit(inputs: Inputs) -> DataFrame:
               .otherwise("kept"))
     return tagged.groupBy(reason.alias("reason")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("qty_in_warehouse").alias("qty_in_warehouse"))
+
+
+def bin_hazard_mix(inputs: Inputs) -> DataFrame:
+    """Per reported storage bin: products held and the distinct hazard classes stored together.
+
+    The class set is bounded by the number of distinct hazard classes, so
+    collecting it per bin is safe however many products a bin holds.
+    """
+    tags = product_attribute(inputs["hazmat_classification"], "hazard_class")
+    bins = storage_locations(inputs).join(tags, "product_id", "left")
+    mix = bins.groupBy("warehouse_id", "location_id").agg(
+        F.countDistinct("product_id").alias("products"),
+        F.array_sort(F.collect_set("hazard_class")).alias("hazard_classes"))
+    return mix.select("warehouse_id", "location_id", "products", "hazard_classes",
+                      F.size("hazard_classes").alias("class_count"))
+
+
+# Packing groups from most to least dangerous (great, medium, minor danger).
+PACKING_GROUP_SEVERITY: tuple[str, ...] = ("I", "II", "III")
+
+
+def stock_by_packing_group(inputs: Inputs) -> DataFrame:
+    """Hazardous stock per warehouse and the product's most severe declared packing group.
+
+    Declared groups are compared by danger, not as text: a product declared
+    both ``II`` and ``I`` is in group ``I``. Values outside I/II/III (after
+    trimming blanks, any case) do not count; a product with none is NULL.
+    """
+    normalized = F.upper(F.trim(F.col("packing_group")))
+    rank = F.array_position(F.array(*[F.lit(g) for g in PACKING_GROUP_SEVERITY]), normalized)
+    groups = (inputs["hazmat_classification"]
+              .select("product_id", F.when(rank > 0, rank).alias("severity"))
+              .groupBy("product_id").agg(F.min("severity").alias("severity")))
+    label = F.element_at(F.array(*[F.lit(g) for g in PACKING_GROUP_SEVERITY]), F.col("severity").cast("int"))
+    stock = quantity_on_hand(inputs).join(groups, "product_id", "left").withColumn(
+        "packing_group", F.when(F.col("severity").isNotNull(), label))
+    return stock.groupBy("warehouse_id", "packing_group").agg(
+        F.countDistinct("product_id").alias("products"),
+        F.sum("qty_in_warehouse").alias("qty_in_warehouse"),
+        F.sum("gross_value").alias("gross_value"),
+    )

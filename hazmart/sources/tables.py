@@ -53,18 +53,28 @@ def conform(df: DataFrame, table: str, declared: T.StructType | None = None) ->
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+# Paths whose file schema has been checked in this application. Later reads
+# pass the declared schema and skip Spark's schema-inference job.
+_CHECKED_PATHS: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read one input table by catalog name or from ``<location>/<table>.parquet``.
 
     ``location`` is either a folder holding one Parquet file or folder per
-    table, or a catalog database name prefixed with ``catalog:``.
+    table, or a catalog database name prefixed with ``catalog:``. The first
+    read of a path in an application checks the file schema against the
+    declaration; later reads reuse the checked declaration.
     """
     if location.startswith("catalog:"):
-        df = spark.table(f"{location[len('catalog:'):]}.{table}")
-    else:
-        path = os.path.join(location, f"{table}.parquet")
-        df = spark.read.parquet(path)
-    return conform(df, table)
+        return conform(spark.table(f"{location[len('catalog:'):]}.{table}"), table)
+    path = os.path.join(location, f"{table}.parquet")
+    key = (spark.sparkContext.applicationId, path)
+    if key in _CHECKED_PATHS:
+        return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
+    df = conform(spark.read.parquet(path), table)
+    _CHECKED_PATHS.add(key)
+    return df
 
 
 # Row-bound proofs of reference tables, per session and table location. A

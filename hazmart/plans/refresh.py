@@ -17,7 +17,6 @@ it again changes nothing.
 
 from __future__ import annotations
 
-import functools
 import os
 import uuid
 from collections.abc import Callable
@@ -76,11 +75,11 @@ def _build(name: str, inputs: Inputs, target: str, as_of, months: int) -> DataFr
     raise KeyError(name)
 
 
-def row_counts(spark: SparkSession, target: str, marts=MARTS) -> DataFrame:
-    """(mart, row_count) of the published tables, counted from the files read back."""
-    counts = [read_published(spark, target, m).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(m).alias("mart"), "row_count") for m in marts]
-    return functools.reduce(DataFrame.unionByName, counts)
+def row_counts(spark: SparkSession, target: str, run_id: str, marts=MARTS) -> DataFrame:
+    """(mart, row_count) of the run's published tables, as counted from their files at commit."""
+    records = spark.read.parquet(os.path.join(target, "_commits")).where(F.col("run_key") == run_id)
+    order = F.array_position(F.array(*[F.lit(m) for m in marts]), F.col("table"))
+    return records.where(order > 0).select(F.col("table").alias("mart"), F.col("row_count").cast("bigint"))
 
 
 def refresh_marts(inputs: Inputs, target: str, as_of=None, months: int = DEFAULT_MONTHS, resume: bool = False,
@@ -108,11 +107,11 @@ def refresh_marts(inputs: Inputs, target: str, as_of=None, months: int = DEFAULT
         if name in done:
             continue
         publish(_build(name, inputs, target, as_of, months), target, name)
-        record_commit(spark, target, name, run_id, read_published(spark, target, name).count())
+        record_commit(spark, target, name, run_id)
         if on_published is not None:
             on_published(name)
     _write_state(spark, target, run_id, as_of.isoformat(), source, "complete")
-    return row_counts(spark, target)
+    return row_counts(spark, target, run_id)
 
 
 def refresh_restart(inputs: Inputs, target: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:

@@ -49,9 +49,13 @@ def read_published(spark: SparkSession, target: str, name: str, schema: T.Struct
     return reader.parquet(table_path(target, name))
 
 
-def record_commit(spark: SparkSession, target: str, name: str, run_key: str, row_count: int) -> None:
-    """Write the commit record of a finished table (a one-row Parquet file)."""
-    record = spark.createDataFrame([(run_key, int(row_count))], COMMIT_SCHEMA)
+def record_commit(spark: SparkSession, target: str, name: str, run_key: str) -> None:
+    """Write the commit record of a finished table: its run and the row count read back from its files.
+
+    Counting the written files and writing the record is one Spark job.
+    """
+    counted = read_published(spark, target, name).agg(F.count(F.lit(1)).alias("row_count"))
+    record = counted.select(F.lit(run_key).alias("run_key"), F.col("row_count").cast("bigint"))
     record.coalesce(1).write.mode("overwrite").parquet(os.path.join(target, "_commits", f"table={name}"))
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from hazmart.functions.scalars import DEFAULT_MONTHS, resolve_as_of
 from hazmart.plans.catalog import product_catalog, supplier_details
 from hazmart.plans.inventory import inventory_by_location, quantity_on_hand, storage_locations
-from hazmart.plans.shipping import shipment_report, shipping_details
+from hazmart.plans.shipping import SHIPMENT_REPORT_COLUMNS, SHIPPING_COLUMNS, shipment_report, shipping_details
 from hazmart.sources.publish import committed, publish, read_published, record_commit
 from hazmart.sources.schemas import INPUT_SCHEMAS
 from hazmart.sources.tables import Inputs
@@ -38,6 +38,19 @@ MARTS: tuple[str, ...] = (
     "quantity_on_hand", "inventory_by_location", "shipping_details", "shipment_report", "supplier_details",
 )
 
+# The pick tables cover 24 months and are filtered by month on the dashboard:
+# one folder per month lets readers skip the rest.
+PARTITIONS: dict[str, list[str]] = {"shipping_details": ["month_start"], "shipment_report": ["month_start"]}
+COLUMNS: dict[str, tuple[str, ...]] = {
+    "shipping_details": SHIPPING_COLUMNS, "shipment_report": SHIPMENT_REPORT_COLUMNS,
+}
+
+
+def read_mart(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A published reporting table, with its columns in report order."""
+    columns = COLUMNS.get(name)
+    return read_published(spark, target, name, list(columns) if columns else None)
+
 _STATE_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("as_of", T.StringType()),
@@ -68,8 +81,8 @@ def _build(name: str, inputs: Inputs, target: str, as_of, months: int) -> DataFr
     if name == "shipping_details":
         return shipping_details(inputs, as_of, months)
     if name == "shipment_report":
-        return shipment_report(read_published(spark, target, "shipping_details"),
-                               read_published(spark, target, "inventory_by_location"))
+        return shipment_report(read_mart(spark, target, "shipping_details"),
+                               read_mart(spark, target, "inventory_by_location"))
     if name == "supplier_details":
         return supplier_details(product_catalog(inputs), inputs["hazmat_classification"])
     raise KeyError(name)
@@ -106,7 +119,7 @@ def refresh_marts(inputs: Inputs, target: str, as_of=None, months: int = DEFAULT
     for name in MARTS:
         if name in done:
             continue
-        publish(_build(name, inputs, target, as_of, months), target, name)
+        publish(_build(name, inputs, target, as_of, months), target, name, PARTITIONS.get(name))
         record_commit(spark, target, name, run_id)
         if on_published is not None:
             on_published(name)

@@ -28,25 +28,35 @@ def table_path(target: str, name: str) -> str:
     return os.path.join(target, name)
 
 
-def publish(df: DataFrame, target: str, name: str, sort_within: list[str] | None = None) -> str:
+def publish(df: DataFrame, target: str, name: str, partition_by: list[str] | None = None) -> str:
     """Replace the table ``name`` under ``target`` with the rows of ``df``.
 
-    An empty result still writes files that carry the schema.
-    ``sort_within`` orders rows inside each file (no global sort) to improve
-    compression and min/max pruning for dashboard filters.
+    An empty result still writes files that carry the schema. With
+    ``partition_by`` each value gets its own folder (for example one per
+    month), so readers filtering on it skip the other folders; each task
+    writes one file per value it holds, no shuffle is added. A partitioned
+    table also keeps its full schema in ``_schema`` (an empty file, which
+    readers of the table skip), so it stays readable when it has no rows.
     """
     path = table_path(target, name)
-    out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    out.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    if partition_by:
+        df.limit(0).write.mode("overwrite").parquet(os.path.join(path, "_schema"))
     return path
 
 
-def read_published(spark: SparkSession, target: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a table written by :func:`publish` in this or an earlier run."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(target, name))
+def read_published(spark: SparkSession, target: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read a table written by :func:`publish`; ``columns`` restores the column order of a partitioned table."""
+    path = table_path(target, name)
+    try:
+        schema = spark.read.parquet(os.path.join(path, "_schema")).schema
+    except AnalysisException:
+        schema = None
+    df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    return df.select(*columns) if columns else df
 
 
 def record_commit(spark: SparkSession, target: str, name: str, run_key: str) -> None:

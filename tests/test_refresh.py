@@ -22,7 +22,7 @@ class Stop(Exception):
 
 
 def _tables(spark, target):
-    return {m: spark_rows(read_published(spark, target, m)) for m in refresh.MARTS}
+    return {m: spark_rows(refresh.read_mart(spark, target, m)) for m in refresh.MARTS}
 
 
 def test_refresh_publishes_five_tables_and_counts_them(spark, sf001, scratch):
@@ -50,7 +50,7 @@ def test_restart_after_a_stop_inside_a_write_equals_an_uninterrupted_refresh(spa
     with pytest.raises(Stop):
         refresh.refresh_marts(Inputs(spark, sf001), broken, AS_OF, on_published=stop_after_two)
     # Leave the third table half written, as a stop inside its write would.
-    publish(shipping_details(Inputs(spark, sf001), AS_OF).limit(5), broken, "shipping_details")
+    publish(shipping_details(Inputs(spark, sf001), AS_OF).limit(5), broken, "shipping_details", ["month_start"])
     restarted = refresh.refresh_restart(Inputs(spark, sf001), broken, AS_OF)
     assert {r["mart"]: r["row_count"] for r in restarted.collect()} == expected
     assert _tables(spark, broken) == _tables(spark, clean)
@@ -76,6 +76,7 @@ def test_refresh_without_stock_writes_empty_tables_with_columns(spark, scratch):
                                                                          AS_OF).collect()}
     assert counts["quantity_on_hand"] == 0 and counts["inventory_by_location"] == 0
     assert "qty_in_warehouse" in read_published(spark, target, "quantity_on_hand").columns
+    assert refresh.read_mart(spark, target, "shipment_report").columns[-1] == "lithium_battery"
 
 
 def test_incremental_runs_end_equal_to_a_full_build_even_after_a_stop(spark, sf001, scratch):

@@ -98,6 +98,28 @@ def order_totals(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     return shipping.order_totals(shipping.shipping_details(_inputs(spark, location), as_of))
 
 
+def classified_products(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct product ids with a hazard declaration: the products every report treats as hazardous."""
+    return classification.classified_products(_inputs(spark, location)["hazmat_classification"])
+
+
+def priced_stock(spark: SparkSession, location: str) -> DataFrame:
+    """Positive hazardous stock summed per product, warehouse and owner, with SKU, warehouse name, owner and price."""
+    return inventory.priced_stock(_inputs(spark, location))
+
+
+def stock_rollup(spark: SparkSession, location: str) -> DataFrame:
+    """Quantity sums and net quantities per stock key, before valuation."""
+    return inventory.stock_rollup(_inputs(spark, location))
+
+
+def stocked_product_attributes(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct hazard attributes of products in stock now, as attached to shipment report rows."""
+    inputs = _inputs(spark, location)
+    return inventory.stocked_product_attributes(inventory.inventory_by_location(
+        inventory.quantity_on_hand(inputs), inputs["hazmat_classification"], inventory.storage_locations(inputs)))
+
+
 def product_catalog(spark: SparkSession, location: str) -> DataFrame:
     """Denormalized catalog: product x class x supplier with status, reason and country."""
     return catalog.product_catalog(_inputs(spark, location))

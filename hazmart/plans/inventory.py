@@ -71,18 +71,38 @@ def priced_stock(inputs: Inputs) -> DataFrame:
     prices = inputs["supplier_price"].select(
         "product_id", F.col("supplier_id").alias("owner_supplier_id"), "unit_wholesale")
 
-    return (stock
-            .join(sites, "warehouse_id", "inner")
-            .join(owners, "owner_id", "left")
-            .join(skus, "product_id", "inner")
-            .join(prices, ["product_id", "owner_supplier_id"], "left"))
+    joined = (stock
+              .join(sites, "warehouse_id", "inner")
+              .join(owners, "owner_id", "left")
+              .join(skus, "product_id", "inner")
+              .join(prices, ["product_id", "owner_supplier_id"], "left"))
+    return joined.select("product_id", "sku", "warehouse_id", "warehouse_name", "owner_id", "owner_supplier_id",
+                         "supplier_name", "unit_wholesale", *QUANTITIES)
 
 
-def quantity_on_hand(inputs: Inputs) -> DataFrame:
-    """Quantity and wholesale value per product, SKU, warehouse, price and owning supplier."""
+def stock_rollup(inputs: Inputs) -> DataFrame:
+    """The six quantity sums and the two net quantities per seven-column stock key.
+
+    Nets are differences of sums, so an all-NULL adjustment sum makes them NULL.
+    """
     sums = priced_stock(inputs).groupBy(*STOCK_KEY).agg(*[F.sum(q).alias(q) for q in QUANTITIES])
     actual = F.col("qty_in_warehouse") - F.col("qty_unprocessed_adjustments")
-    actual_less_cycle = actual - F.col("qty_unprocessed_cycle_count")
+    return sums.select(*STOCK_KEY, *QUANTITIES, actual.alias("qty_actual"),
+                       (actual - F.col("qty_unprocessed_cycle_count")).alias("qty_actual_less_cycle"))
+
+
+def stocked_product_attributes(location_rows: DataFrame) -> DataFrame:
+    """Distinct product and hazard attributes of products in stock now (from the location table)."""
+    return location_rows.select(
+        "product_id", "sku", "class_ref", "product_name", "class_id", "haz_goods", "un_number",
+        "battery_included", "hazard_class", "packing_group", "haz_weight", "lithium_battery").distinct()
+
+
+def quantity_on_hand(inputs: Inputs) -> DataFrame:
+    """Quantity and wholesale value per product, SKU, warehouse, price and owning supplier."""
+    sums = stock_rollup(inputs)
+    actual = F.col("qty_actual")
+    actual_less_cycle = F.col("qty_actual_less_cycle")
 
     def value(qty):
         # decimal(12,2) x bigint is exact as decimal(33,2); widened for reporting.
@@ -91,9 +111,7 @@ def quantity_on_hand(inputs: Inputs) -> DataFrame:
     return sums.select(
         "product_id", "sku", "warehouse_id", "warehouse_name", "unit_wholesale",
         value(F.col("qty_in_warehouse")).alias("gross_value"),
-        "owner_supplier_id", "supplier_name", *QUANTITIES,
-        actual.alias("qty_actual"),
-        actual_less_cycle.alias("qty_actual_less_cycle"),
+        "owner_supplier_id", "supplier_name", *QUANTITIES, "qty_actual", "qty_actual_less_cycle",
         value(F.col("qty_available")).alias("available_value"),
         value(actual).alias("total_value"),
         value(actual_less_cycle).alias("total_value_less_cycle"),

@@ -126,7 +126,7 @@ def shipment_report(shipping: DataFrame, location_rows: DataFrame) -> DataFrame:
     rows repeats its shipping line once per attribute row.
     """
     totals = order_totals(shipping).withColumnRenamed("order_number", "total_order_number")
-    attributes = location_rows.select(*REPORT_ATTRIBUTES).distinct()
+    attributes = location_rows.select(*REPORT_ATTRIBUTES).distinct()  # the stocked product attributes
     return (shipping
             .join(totals, shipping["order_number"] == totals["total_order_number"], "inner")
             .join(attributes, shipping["item_number"] == attributes["product_id"], "left")

@@ -4,9 +4,11 @@ Each run takes the run date ``as_of`` and a log cutoff ``logged_until`` and
 reads only the log rows that can change the table since the previous run:
 rows logged after the previous mark, plus older rows whose start falls after
 the previous run date (they were outside the window then). Their shipping
-rows are merged, by full-row distinct, with the previous table minus rows
-that have left the window. The result equals ``shipping_details`` computed in
-full over every row logged up to the cutoff.
+rows are checked against the previous rows of the months they fall in (a
+null-safe anti join, so a row already present is not added twice) and
+appended to the previous table minus rows that have left the window. The
+old rows are copied month by month, never shuffled. The result equals
+``shipping_details`` computed in full over every row logged up to the cutoff.
 
 Each run writes a new version folder and then records its state (version,
 run date, mark). A stopped run leaves no state, so the next run starts again
@@ -26,6 +28,7 @@ from pyspark.sql import types as T
 
 from hazmart.functions.scalars import DEFAULT_MONTHS, ntz_literal, resolve_as_of, trailing_window
 from hazmart.plans.shipping import SHIPPING_COLUMNS, shipping_details
+from hazmart.sources.publish import publish, read_published
 from hazmart.sources.tables import Inputs
 
 _STATE_SCHEMA = T.StructType([
@@ -42,12 +45,16 @@ def _state(inputs: Inputs, target: str):
         return None
 
 
+def _read_version(inputs: Inputs, target: str, version: int) -> DataFrame:
+    return read_published(inputs.spark, target, f"v={version}", list(SHIPPING_COLUMNS))
+
+
 def current_table(inputs: Inputs, target: str) -> DataFrame | None:
     """The latest committed version of the incrementally kept shipping table."""
     state = _state(inputs, target)
     if state is None:
         return None
-    return inputs.spark.read.parquet(os.path.join(target, f"v={state['version']}"))
+    return _read_version(inputs, target, state["version"])
 
 
 def shipping_details_incremental(inputs: Inputs, target: str, as_of=None, logged_until: dt.datetime | None = None,
@@ -68,13 +75,20 @@ def shipping_details_incremental(inputs: Inputs, target: str, as_of=None, logged
         since_mark = F.col("logged_at") > ntz_literal(state["mark"]) if state["mark"] is not None else F.lit(True)
         newly_in_window = F.col("started_at") > ntz_literal(state["as_of"])
         changed = log.where(since_mark | newly_in_window)
-        previous = spark.read.parquet(os.path.join(target, f"v={state['version']}"))
+        previous = _read_version(inputs, target, state["version"])
         previous = previous.where(F.col("started_at") >= ntz_literal(window_start))
         version = state["version"] + 1
     fresh = shipping_details(inputs.with_table("tran_log", changed), as_of, months)
-    merged = fresh if previous is None else previous.select(*SHIPPING_COLUMNS).unionByName(fresh).distinct()
-    path = os.path.join(target, f"v={version}")
-    merged.write.mode("overwrite").parquet(path)
+    if previous is None:
+        merged = fresh
+    else:
+        # The months new rows fall in: at most the window's months + 1, so broadcasting is bounded.
+        touched_months = F.broadcast(fresh.select("month_start").distinct())
+        touched = previous.join(touched_months, "month_start", "left_semi").alias("old")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in SHIPPING_COLUMNS]
+        added = fresh.alias("new").join(touched, same, "left_anti").select(*SHIPPING_COLUMNS)
+        merged = previous.unionByName(added)
+    publish(merged, target, f"v={version}", ["month_start"])
     mark = logged_until
     if mark is None:
         mark = log.agg(F.max("logged_at")).first()[0]
@@ -82,4 +96,4 @@ def shipping_details_incremental(inputs: Inputs, target: str, as_of=None, logged
             mark = state["mark"]
     record = spark.createDataFrame([(version, as_of, mark)], _STATE_SCHEMA)
     record.coalesce(1).write.mode("overwrite").parquet(os.path.join(target, "_state"))
-    return spark.read.parquet(path)
+    return _read_version(inputs, target, version)

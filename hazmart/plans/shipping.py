@@ -54,7 +54,7 @@ def window_picks(tran_log: DataFrame, as_of: dt.date, months: int = DEFAULT_MONT
 def matched_picks(picks: DataFrame, inputs: Inputs, order_types: Sequence[int] | None = LIVE_ORDER_TYPES) -> DataFrame:
     """Picks matched to every bin row, order row and warehouse row; unmatched picks drop out.
 
-    The bin and warehouse tables are small reference lookups (broadcast after
+    The bin and warehouse tables are small lookup tables (broadcast after
     a size check); orders grow with the business and are joined by order
     number with a shuffle. ``order_types=None`` keeps every order type.
     """

@@ -156,10 +156,10 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "code_lookup": CODE_LOOKUP,
 }
 
-# Small reference tables: their size does not grow with the business, so
+# Small lookup tables: their size does not grow with the business, so
 # they may be broadcast once a row-count check has confirmed the bound. The
 # bounds keep each broadcast table below a few tens of megabytes.
-REFERENCE_TABLE_ROW_BOUND: dict[str, int] = {
+LOOKUP_TABLE_ROW_BOUND: dict[str, int] = {
     "warehouse_site": 10_000,
     "code_lookup": 100_000,
     "bin_location": 500_000,

@@ -3,7 +3,7 @@
 ``Inputs`` is the one object every job receives: it resolves each table name
 to a Parquet path under a base folder (or to a table in the session catalog),
 checks the file schema against the declaration, and hands out DataFrames.
-Small reference tables can be requested as broadcast-ready lookups; the
+Small lookup tables can be requested as broadcast-ready lookups; the
 broadcast hint is only applied after a bounded row count proves the table is
 as small as the declaration promises.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazmart.sources.schemas import INPUT_SCHEMAS, REFERENCE_TABLE_ROW_BOUND
+from hazmart.sources.schemas import INPUT_SCHEMAS, LOOKUP_TABLE_ROW_BOUND
 
 
 class SchemaMismatchError(ValueError):
@@ -77,8 +77,8 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     return df
 
 
-# Row-bound proofs of reference tables, per session and table location. A
-# reference table's size class does not change between reports of one session.
+# Row-bound proofs of lookup tables, per session and table location. A
+# lookup table's size class does not change between reports of one session.
 _BOUND_PROOFS: dict[tuple[str, str, str], bool] = {}
 
 
@@ -110,7 +110,7 @@ class Inputs(Mapping):
         return len(INPUT_SCHEMAS)
 
     def lookup(self, table: str) -> DataFrame:
-        """A reference table, broadcast-hinted when its row count is within its bound.
+        """A lookup table, broadcast-hinted when its row count is within its bound.
 
         The check is a ``limit(bound + 1).count()``, so it never scans more
         than the bound. A table over the bound is returned unhinted and the
@@ -118,7 +118,7 @@ class Inputs(Mapping):
         """
         if table not in self._lookups:
             df = self[table]
-            bound = REFERENCE_TABLE_ROW_BOUND.get(table)
+            bound = LOOKUP_TABLE_ROW_BOUND.get(table)
             if bound is not None and self._within_bound(table, df, bound):
                 df = F.broadcast(df)
             self._lookups[table] = df

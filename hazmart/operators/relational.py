@@ -19,19 +19,21 @@ from pyspark.sql import functions as F
 def keep_members(df: DataFrame, members: DataFrame, on: str, member_key: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``on`` value occurs in ``members[member_key]`` (an ``IN (subquery)`` test).
 
-    A semi join never multiplies rows. The member keys are de-duplicated
-    first (partial aggregation keeps that cheap), which lets the adaptive
-    planner broadcast the key set when it turns out small.
+    A semi join never multiplies rows, so repeated member keys need no
+    de-duplication. Keeping the key side a plain shuffle matters at scale:
+    adaptive execution splits a hot key of ``df`` across tasks only when both
+    join inputs are shuffle stages, and it still turns the join into a
+    broadcast when the measured key side is small.
     """
     member_key = member_key or on
-    keys = members.select(F.col(member_key).alias(on)).where(F.col(on).isNotNull()).distinct()
+    keys = members.select(F.col(member_key).alias(on)).where(F.col(on).isNotNull())
     return df.join(keys, on=on, how="left_semi").select(*df.columns)
 
 
 def drop_members(df: DataFrame, members: DataFrame, on: str, member_key: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``on`` value does not occur in ``members[member_key]``."""
+    """Rows of ``df`` whose ``on`` value does not occur in ``members[member_key]`` (hot keys split as above)."""
     member_key = member_key or on
-    keys = members.select(F.col(member_key).alias(on)).where(F.col(on).isNotNull()).distinct()
+    keys = members.select(F.col(member_key).alias(on)).where(F.col(on).isNotNull())
     return df.join(keys, on=on, how="left_anti").select(*df.columns)
 
 

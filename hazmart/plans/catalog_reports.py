@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazmart.functions.scalars import LIVE_STATUS
 from hazmart.operators.relational import keep_members
 from hazmart.plans.catalog import product_catalog, supplier_details
-from hazmart.plans.classification import classified_skus, supplier_hazard_profile
+from hazmart.plans.classification import supplier_hazard_profile
 from hazmart.plans.hierarchy import supplier_parent_rollup
 from hazmart.sources.tables import Inputs
 
@@ -42,7 +42,7 @@ def supplier_group_portfolio(inputs: Inputs) -> DataFrame:
 
 def status_reason_breakdown(inputs: Inputs) -> DataFrame:
     """Hazardous SKUs per catalog status and status reason (statuses compared exactly)."""
-    rows = keep_members(product_catalog(inputs), classified_skus(inputs["hazmat_classification"]), "sku")
+    rows = keep_members(product_catalog(inputs), inputs["hazmat_classification"], "sku")
     return rows.groupBy("status_name", "status_reason").agg(
         F.countDistinct("sku").alias("skus"), F.countDistinct("supplier_id").alias("suppliers"))
 
@@ -63,8 +63,7 @@ def live_skus_without_profile(inputs: Inputs, status_name: str = LIVE_STATUS) ->
     appears with a NULL supplier.
     """
     classification = inputs["hazmat_classification"]
-    live = keep_members(product_catalog(inputs).where(F.col("status_name") == status_name),
-                        classified_skus(classification), "sku")
+    live = keep_members(product_catalog(inputs).where(F.col("status_name") == status_name), classification, "sku")
     pairs = live.select("sku", "supplier_id", "supplier_name").distinct()
     declared = supplier_hazard_profile(classification).select("sku", "supplier_id").distinct()
     return pairs.join(declared, ["sku", "supplier_id"], "left_anti").select("sku", "supplier_id", "supplier_name")

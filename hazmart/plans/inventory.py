@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from hazmart.functions.scalars import BIN_WAREHOUSE_IDS
 from hazmart.operators.relational import keep_members
-from hazmart.plans.classification import HAZARD_ATTRIBUTES, classified_products, product_hazard_profile
+from hazmart.plans.classification import HAZARD_ATTRIBUTES, product_hazard_profile
 from hazmart.sources.tables import Inputs
 
 QUANTITIES: tuple[str, ...] = (
@@ -47,7 +47,7 @@ def storage_locations(inputs: Inputs, warehouse_ids: Sequence[str] = BIN_WAREHOU
     items = (inputs["stored_item"]
              .where(F.col("warehouse_id").isin(list(warehouse_ids)) & F.col("product_id").isNotNull())
              .select("warehouse_id", "product_id", "location_id"))
-    return keep_members(items, classified_products(inputs["hazmat_classification"]), "product_id").distinct()
+    return keep_members(items, inputs["hazmat_classification"], "product_id").distinct()
 
 
 def priced_stock(inputs: Inputs) -> DataFrame:
@@ -58,7 +58,7 @@ def priced_stock(inputs: Inputs) -> DataFrame:
     the same totals while the joins and shuffles see far fewer rows.
     """
     stock = inputs["inventory_quantity"].where(F.col("qty_in_warehouse") > 0)
-    stock = keep_members(stock, classified_products(inputs["hazmat_classification"]), "product_id")
+    stock = keep_members(stock, inputs["hazmat_classification"], "product_id")
     stock = stock.groupBy("product_id", "warehouse_id", "owner_id").agg(*[F.sum(q).alias(q) for q in QUANTITIES])
 
     owners = (inputs.lookup("supplier_master")

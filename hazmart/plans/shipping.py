@@ -27,7 +27,6 @@ from hazmart.functions.scalars import (
     warehouse_label,
 )
 from hazmart.operators.relational import keep_members
-from hazmart.plans.classification import classified_products
 from hazmart.sources.tables import Inputs
 
 PICK_LINE_COLUMNS: tuple[str, ...] = (
@@ -96,7 +95,7 @@ def hazardous_picks(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS) ->
     """Window picks of hazardous products, before matching (semi join first keeps later joins small)."""
     as_of = resolve_as_of(as_of)
     picks = window_picks(inputs["tran_log"], as_of, months)
-    return keep_members(picks, classified_products(inputs["hazmat_classification"]), "item_number", "product_id")
+    return keep_members(picks, inputs["hazmat_classification"], "item_number", "product_id")
 
 
 def shipping_details(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazmart.functions.scalars import BIN_WAREHOUSE_IDS, DEFAULT_MONTHS, ntz_literal, resolve_as_of
 from hazmart.operators.relational import drop_members, keep_members, rank_top_k_with_ties
-from hazmart.plans.classification import classified_products, product_attribute, product_hazard_profile
+from hazmart.plans.classification import product_attribute, product_hazard_profile
 from hazmart.plans.inventory import quantity_on_hand, storage_locations
 from hazmart.plans.shipping import shipping_details
 from hazmart.sources.tables import Inputs
@@ -158,7 +158,7 @@ def location_fanout_audit(inputs: Inputs) -> DataFrame:
 
 def stock_rows_dropped_audit(inputs: Inputs) -> DataFrame:
     """Hazardous inventory rows per first reason they miss the quantity table (or ``kept``)."""
-    rows = keep_members(inputs["inventory_quantity"], classified_products(inputs["hazmat_classification"]),
+    rows = keep_members(inputs["inventory_quantity"], inputs["hazmat_classification"],
                         "product_id")
     catalogued = (inputs["catalog_product"].select(F.col("stock_product_id").alias("product_id"))
                   .where(F.col("product_id").isNotNull()).distinct().withColumn("_catalogued", F.lit(True)))

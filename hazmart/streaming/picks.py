@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazmart.functions.scalars import DEFAULT_MONTHS, LIVE_ORDER_TYPES, PICK_TRAN_TYPE, in_trailing_window, resolve_as_of
 from hazmart.operators.relational import keep_members
-from hazmart.plans.classification import classified_products
 from hazmart.plans.shipping import SHIPPING_COLUMNS, _pick_line_projection, matched_picks
 from hazmart.sources.schemas import TRAN_LOG
 from hazmart.sources.tables import Inputs
@@ -88,7 +87,7 @@ def shipping_details_stream(log: DataFrame, inputs: Inputs, target: str, checkpo
     as_of = resolve_as_of(as_of)
     picks = _watermarked(log, lateness).where(
         (F.col("tran_type") == PICK_TRAN_TYPE) & in_trailing_window(F.col("started_at"), as_of, months))
-    picks = keep_members(picks, classified_products(inputs["hazmat_classification"]), "item_number", "product_id")
+    picks = keep_members(picks, inputs["hazmat_classification"], "item_number", "product_id")
     rows = matched_picks(picks, inputs).select(
         *_pick_line_projection([F.col("item_number").alias("hazmat_product_id"), "event_time"]))
     rows = rows.dropDuplicates([*SHIPPING_COLUMNS, "event_time"]).select(*SHIPPING_COLUMNS)
@@ -103,7 +102,7 @@ def hourly_hazmat_picks_stream(log: DataFrame, classification: DataFrame, target
     once no late row can change it any more.
     """
     picks = _watermarked(log, lateness, "event_hour").where(F.col("tran_type") == PICK_TRAN_TYPE)
-    picks = keep_members(picks, classified_products(classification), "item_number", "product_id")
+    picks = keep_members(picks, classification, "item_number", "product_id")
     picks = _first_copies(picks, "event_hour").withColumn("window_start", start_hour("started_at"))
     hourly = picks.groupBy("warehouse_id", "event_hour", "window_start").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("tran_qty").alias("qty"))
@@ -122,7 +121,7 @@ def order_totals_stream(log: DataFrame, inputs: Inputs, target: str, checkpoint:
     live_orders = (inputs["warehouse_order"].where(F.col("type_id").isin(list(order_types)))
                    .select(F.col("order_number").alias("control_number")))
     picks = _watermarked(log, lateness).where(F.col("tran_type") == PICK_TRAN_TYPE)
-    picks = keep_members(picks, classified_products(inputs["hazmat_classification"]), "item_number", "product_id")
+    picks = keep_members(picks, inputs["hazmat_classification"], "item_number", "product_id")
     picks = _first_copies(keep_members(picks, live_orders, "control_number"))
     totals = picks.groupBy(F.col("control_number").alias("order_number")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("tran_qty").alias("total_qty"))

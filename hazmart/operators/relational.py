@@ -114,3 +114,38 @@ def materialize(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+
+# Rows above which one key of a join counts as hot. At most (rows / threshold)
+# keys can be hot, so the hot-key set broadcast by ``join_per_key`` stays
+# below about a million keys even for a trillion-row input.
+HOT_KEY_ROWS_SETTING = "hazmart.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+
+
+def hot_key_rows(spark) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", buckets: int = 32) -> DataFrame:
+    """Join ``rows`` to a table holding one row per ``key``, splitting hot keys across tasks.
+
+    A per-key table built by an aggregate is already partitioned on the key,
+    so adaptive execution cannot split a hot key of ``rows`` in this join.
+    Keys holding more than :func:`hot_key_rows` rows are salted instead: their
+    rows spread over ``buckets`` salt values and their one per-key row is
+    copied to each. Other keys join unsalted. NULL keys never match, as in a
+    plain equi-join.
+    """
+    threshold = hot_key_rows(rows.sparkSession)
+    hot = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+           .where((F.col("_n") > threshold) & F.col(key).isNotNull())
+           .select(key, F.lit(True).alias("_hot")))
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(buckets)))
+    left = rows.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt", F.coalesce(salt, F.lit(0).cast("bigint"))).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint")))
+    right = per_key.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt", F.explode(F.coalesce(copies, F.array(F.lit(0).cast("bigint"))))).drop("_hot")
+    return left.join(right, [key, "_salt"], how).drop("_salt")

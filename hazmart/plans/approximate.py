@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazmart.functions.scalars import DEFAULT_MONTHS
+from hazmart.operators.relational import join_per_key
 from hazmart.plans.classification import product_attribute
 from hazmart.plans.shipping import shipping_details
 from hazmart.sources.tables import Inputs
@@ -38,7 +39,7 @@ def approx_pick_quantiles(inputs: Inputs, as_of=None, months: int = DEFAULT_MONT
     tags = product_attribute(inputs["hazmat_classification"], "hazard_class").withColumnRenamed(
         "product_id", "item_number")
     picks = shipping_details(inputs, as_of, months).where(F.col("tran_qty").isNotNull())
-    per_class = picks.join(tags, "item_number", "left").groupBy("hazard_class").agg(
+    per_class = join_per_key(picks, tags, "item_number", "left").groupBy("hazard_class").agg(
         F.count(F.lit(1)).alias("picks"),
         F.percentile_approx("tran_qty", [0.5, 0.95], accuracy).alias("q"))
     return per_class.select("hazard_class", "picks", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))

@@ -26,7 +26,7 @@ from hazmart.functions.scalars import (
     resolve_as_of,
     warehouse_label,
 )
-from hazmart.operators.relational import keep_members
+from hazmart.operators.relational import join_per_key, keep_members
 from hazmart.sources.tables import Inputs
 
 PICK_LINE_COLUMNS: tuple[str, ...] = (
@@ -124,11 +124,11 @@ def shipment_report(shipping: DataFrame, location_rows: DataFrame) -> DataFrame:
     no stock row gets NULL attributes; one with several distinct attribute
     rows repeats its shipping line once per attribute row.
     """
-    totals = order_totals(shipping).withColumnRenamed("order_number", "total_order_number")
+    totals = order_totals(shipping).withColumn("total_order_number", F.col("order_number"))
+    with_totals = join_per_key(shipping, totals, "order_number", "inner")
     attributes = location_rows.select(*REPORT_ATTRIBUTES).distinct()  # the stocked product attributes
-    return (shipping
-            .join(totals, shipping["order_number"] == totals["total_order_number"], "inner")
-            .join(attributes, shipping["item_number"] == attributes["product_id"], "left")
+    return (with_totals
+            .join(attributes, with_totals["item_number"] == attributes["product_id"], "left")
             .select(parse_int64(F.col("store_order_number")).alias("store_order_number_int"),
-                    *[shipping[c] for c in SHIPPING_COLUMNS],
+                    *[with_totals[c] for c in SHIPPING_COLUMNS],
                     "total_order_number", "total_hazmat_qty", *REPORT_ATTRIBUTES))

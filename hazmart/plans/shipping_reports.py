@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazmart.functions.scalars import DEFAULT_MONTHS, LIVE_ORDER_TYPES, resolve_as_of
-from hazmart.operators.relational import drop_members, rank_top_k_with_ties
+from hazmart.operators.relational import drop_members, join_per_key, rank_top_k_with_ties
 from hazmart.plans.classification import product_attribute
 from hazmart.plans.inventory import quantity_on_hand
 from hazmart.plans.shipping import _pick_line_projection, hazardous_picks, matched_picks, shipping_details
@@ -23,7 +23,7 @@ from hazmart.sources.tables import Inputs
 def _tagged_shipping(inputs: Inputs, as_of, months: int, attribute: str) -> DataFrame:
     tags = product_attribute(inputs["hazmat_classification"], attribute).withColumnRenamed(
         "product_id", "item_number")
-    return shipping_details(inputs, as_of, months).join(tags, "item_number", "left")
+    return join_per_key(shipping_details(inputs, as_of, months), tags, "item_number", "left")
 
 
 def monthly_hazmat_shipments(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:

@@ -7,7 +7,8 @@ execution size and re-plan them from measured statistics:
   and converting a join to a broadcast when the measured side is small;
 * skew-join handling splits a hot partition (one product can hold a tenth of
   the transaction log, one order or warehouse a third of a table) across
-  tasks instead of leaving it to one;
+  tasks instead of leaving it to one, even where the split costs one more
+  shuffle for the operator after the join (only when skew is measured);
 * shuffle partitions start high and are coalesced to ``advisory`` size, so
   the same settings serve a small test set and a full history;
 * streaming state lives in RocksDB, so per-order and per-profile state is
@@ -25,6 +26,7 @@ SCALE_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",

@@ -33,6 +33,8 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "hazmart.hotKeyRows": "500",
 }
 
 
@@ -67,7 +69,8 @@ def forced_skew_splits(spark):
 
 
 @pytest.mark.parametrize("name", ["shipping_details", "shipment_report", "order_totals", "top_shipped_products",
-                                  "order_hazard_class_mix", "monthly_hazmat_shipments"])
+                                  "order_hazard_class_mix", "monthly_hazmat_shipments", "shipments_by_un_number",
+                                  "shipments_by_hazard_class_month"])
 def test_hot_product_and_order_give_the_same_rows(spark, skewed, forced_skew_splits, name):
     df = getattr(jobs, name)(spark, skewed, as_of=AS_OF)
     assert assert_same_rows(df, duck_connection(skewed), statements.statement(name, as_of=AS_OF)) > 0
@@ -79,10 +82,15 @@ def test_undated_reports_under_forced_skew_splits(spark, skewed, forced_skew_spl
     assert assert_same_rows(df, duck_connection(skewed), statements.statement(name)) > 0
 
 
-def test_hot_keys_are_split_across_tasks(spark, skewed, forced_skew_splits):
-    df = jobs.shipping_details(spark, skewed, as_of=AS_OF)
+def _skew_joins(df) -> int:
     df.collect()
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain()
-    assert "isFinalPlan=true" in out.getvalue() and "skew=true" in out.getvalue()
+    assert "isFinalPlan=true" in out.getvalue()
+    return out.getvalue().count("skew=true")
+
+
+def test_hot_keys_are_split_across_tasks(spark, skewed, forced_skew_splits):
+    # Both the hot product (semi join) and the hot order (order join) are split.
+    assert _skew_joins(jobs.shipping_details(spark, skewed, as_of=AS_OF)) >= 2

@@ -128,7 +128,15 @@ def hot_key_rows(spark) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", buckets: int = 32) -> DataFrame:
+def hot_keys(counts: DataFrame, key: str, count_col: str) -> DataFrame:
+    """Keys whose row count exceeds :func:`hot_key_rows`, flagged for :func:`join_per_key`."""
+    threshold = hot_key_rows(counts.sparkSession)
+    return (counts.where((F.col(count_col) > threshold) & F.col(key).isNotNull())
+            .select(key, F.lit(True).alias("_hot")))
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", buckets: int = 32,
+                 hot: DataFrame | None = None) -> DataFrame:
     """Join ``rows`` to a table holding one row per ``key``, splitting hot keys across tasks.
 
     A per-key table built by an aggregate is already partitioned on the key,
@@ -136,12 +144,11 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inne
     Keys holding more than :func:`hot_key_rows` rows are salted instead: their
     rows spread over ``buckets`` salt values and their one per-key row is
     copied to each. Other keys join unsalted. NULL keys never match, as in a
-    plain equi-join.
+    plain equi-join. ``hot`` (from :func:`hot_keys`) saves counting the rows
+    again when the per-key table already carries each key's row count.
     """
-    threshold = hot_key_rows(rows.sparkSession)
-    hot = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .where((F.col("_n") > threshold) & F.col(key).isNotNull())
-           .select(key, F.lit(True).alias("_hot")))
+    if hot is None:
+        hot = hot_keys(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")), key, "_n")
     salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(buckets)))
     left = rows.join(F.broadcast(hot), key, "left").withColumn(
         "_salt", F.coalesce(salt, F.lit(0).cast("bigint"))).drop("_hot")

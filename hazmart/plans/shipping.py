@@ -26,7 +26,7 @@ from hazmart.functions.scalars import (
     resolve_as_of,
     warehouse_label,
 )
-from hazmart.operators.relational import join_per_key, keep_members
+from hazmart.operators.relational import hot_keys, join_per_key, keep_members
 from hazmart.sources.tables import Inputs
 
 PICK_LINE_COLUMNS: tuple[str, ...] = (
@@ -124,8 +124,11 @@ def shipment_report(shipping: DataFrame, location_rows: DataFrame) -> DataFrame:
     no stock row gets NULL attributes; one with several distinct attribute
     rows repeats its shipping line once per attribute row.
     """
-    totals = order_totals(shipping).withColumn("total_order_number", F.col("order_number"))
-    with_totals = join_per_key(shipping, totals, "order_number", "inner")
+    totals = shipping.groupBy("order_number").agg(
+        F.sum("tran_qty").alias("total_hazmat_qty"), F.count(F.lit(1)).alias("_lines"))
+    hot = hot_keys(totals, "order_number", "_lines")
+    totals = totals.select("order_number", F.col("order_number").alias("total_order_number"), "total_hazmat_qty")
+    with_totals = join_per_key(shipping, totals, "order_number", "inner", hot=hot)
     attributes = location_rows.select(*REPORT_ATTRIBUTES).distinct()  # the stocked product attributes
     return (with_totals
             .join(attributes, with_totals["item_number"] == attributes["product_id"], "left")

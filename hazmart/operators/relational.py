@@ -91,18 +91,6 @@ def rank_top_k_with_ties(df: DataFrame, group_cols: Sequence[str], value_col: st
     return kept.join(ranks, on=[*group_cols, value_col], how="inner")
 
 
-def with_group_total(df: DataFrame, keys: Sequence[str], value_col: str, total_col: str) -> DataFrame:
-    """Add the sum of ``value_col`` over all rows sharing ``keys``.
-
-    Computed as a grouped sum joined back (partial aggregation before the
-    shuffle), not a window, so a key holding a large share of rows is never
-    sorted in one task. Rows with a NULL key get a NULL total.
-    """
-    present = functools.reduce(lambda acc, k: acc & F.col(k).isNotNull(), keys[1:], F.col(keys[0]).isNotNull())
-    totals = df.groupBy(*keys).agg(F.sum(value_col).alias(total_col)).where(present)
-    return df.join(totals, on=list(keys), how="left")
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the session's checkpoint folder and read it from there.
 
@@ -156,3 +144,17 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inne
     right = per_key.join(F.broadcast(hot), key, "left").withColumn(
         "_salt", F.explode(F.coalesce(copies, F.array(F.lit(0).cast("bigint"))))).drop("_hot")
     return left.join(right, [key, "_salt"], how).drop("_salt")
+
+
+def with_group_total(df: DataFrame, key: str, value_col: str, total_col: str, buckets: int = 32) -> DataFrame:
+    """Add the sum of ``value_col`` over all rows sharing ``key``.
+
+    Computed as a grouped sum (partially aggregated before its shuffle)
+    joined back with :func:`join_per_key`, not as a window, so a key holding
+    a large share of rows is never sorted or joined in one task; the row
+    counts that find hot keys come from the same aggregation. Rows with a
+    NULL key get a NULL total.
+    """
+    totals = df.groupBy(key).agg(F.sum(value_col).alias(total_col), F.count(F.lit(1)).alias("_rows"))
+    hot = hot_keys(totals, key, "_rows")
+    return join_per_key(df, totals.drop("_rows"), key, "left", buckets, hot=hot)

@@ -26,7 +26,7 @@ from hazmart.functions.scalars import (
     resolve_as_of,
     warehouse_label,
 )
-from hazmart.operators.relational import hot_keys, join_per_key, keep_members
+from hazmart.operators.relational import keep_members, with_group_total
 from hazmart.sources.tables import Inputs
 
 PICK_LINE_COLUMNS: tuple[str, ...] = (
@@ -69,7 +69,8 @@ def matched_picks(picks: DataFrame, inputs: Inputs, order_types: Sequence[int] |
             .join(orders, "control_number", "inner"))
 
 
-def _pick_line_projection(extra: Sequence[str] = ()) -> list:
+def pick_line_projection(extra: Sequence[str] = ()) -> list:
+    """Columns of a pick line from matched picks (``extra`` columns appended)."""
     ts = F.col("started_at")
     return [
         "tran_log_id",
@@ -88,7 +89,7 @@ def pick_lines(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS) -> Data
     """Distinct picks of any product for live orders in the trailing window."""
     as_of = resolve_as_of(as_of)
     picks = window_picks(inputs["tran_log"], as_of, months)
-    return matched_picks(picks, inputs).select(*_pick_line_projection()).distinct()
+    return matched_picks(picks, inputs).select(*pick_line_projection()).distinct()
 
 
 def hazardous_picks(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
@@ -101,13 +102,13 @@ def hazardous_picks(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS) ->
 def shipping_details(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
     """Distinct picks of hazardous products for live orders in the trailing window."""
     matched = matched_picks(hazardous_picks(inputs, as_of, months), inputs)
-    return matched.select(*_pick_line_projection([F.col("item_number").alias("hazmat_product_id")])).distinct()
+    return matched.select(*pick_line_projection([F.col("item_number").alias("hazmat_product_id")])).distinct()
 
 
 def shipping_with_warehouse(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
     """The shipping rows with the log's warehouse id (kept even when the label is NULL)."""
     matched = matched_picks(hazardous_picks(inputs, as_of, months), inputs)
-    return matched.select(*_pick_line_projection([F.col("item_number").alias("hazmat_product_id"),
+    return matched.select(*pick_line_projection([F.col("item_number").alias("hazmat_product_id"),
                                                   "warehouse_id"])).distinct()
 
 
@@ -124,11 +125,8 @@ def shipment_report(shipping: DataFrame, location_rows: DataFrame) -> DataFrame:
     no stock row gets NULL attributes; one with several distinct attribute
     rows repeats its shipping line once per attribute row.
     """
-    totals = shipping.groupBy("order_number").agg(
-        F.sum("tran_qty").alias("total_hazmat_qty"), F.count(F.lit(1)).alias("_lines"))
-    hot = hot_keys(totals, "order_number", "_lines")
-    totals = totals.select("order_number", F.col("order_number").alias("total_order_number"), "total_hazmat_qty")
-    with_totals = join_per_key(shipping, totals, "order_number", "inner", hot=hot)
+    with_totals = with_group_total(shipping, "order_number", "tran_qty", "total_hazmat_qty").withColumn(
+        "total_order_number", F.col("order_number"))
     attributes = location_rows.select(*REPORT_ATTRIBUTES).distinct()  # the stocked product attributes
     return (with_totals
             .join(attributes, with_totals["item_number"] == attributes["product_id"], "left")

@@ -16,7 +16,7 @@ from hazmart.functions.scalars import DEFAULT_MONTHS, LIVE_ORDER_TYPES, resolve_
 from hazmart.operators.relational import drop_members, join_per_key, rank_top_k_with_ties
 from hazmart.plans.classification import product_attribute
 from hazmart.plans.inventory import quantity_on_hand
-from hazmart.plans.shipping import _pick_line_projection, hazardous_picks, matched_picks, shipping_details
+from hazmart.plans.shipping import pick_line_projection, hazardous_picks, matched_picks, shipping_details
 from hazmart.sources.tables import Inputs
 
 
@@ -124,7 +124,7 @@ def order_type_mix(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS,
     """Hazardous picks per order type (live or not, NULL included) and month."""
     as_of = resolve_as_of(as_of)
     matched = matched_picks(hazardous_picks(inputs, as_of, months), inputs, order_types=None)
-    rows = matched.select(*_pick_line_projection([F.col("item_number").alias("hazmat_product_id"), "type_id"]))
+    rows = matched.select(*pick_line_projection([F.col("item_number").alias("hazmat_product_id"), "type_id"]))
     return rows.distinct().groupBy("type_id", "month_start").agg(
         F.coalesce(F.col("type_id").isin(list(live_types)), F.lit(False)).alias("live"),
         F.count(F.lit(1)).alias("lines"),

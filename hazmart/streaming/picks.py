@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazmart.functions.scalars import DEFAULT_MONTHS, LIVE_ORDER_TYPES, PICK_TRAN_TYPE, in_trailing_window, resolve_as_of
 from hazmart.operators.relational import keep_members
-from hazmart.plans.shipping import SHIPPING_COLUMNS, _pick_line_projection, matched_picks
+from hazmart.plans.shipping import SHIPPING_COLUMNS, pick_line_projection, matched_picks
 from hazmart.sources.schemas import TRAN_LOG
 from hazmart.sources.tables import Inputs
 from hazmart.streaming.upsert import batch_writer
@@ -89,7 +89,7 @@ def shipping_details_stream(log: DataFrame, inputs: Inputs, target: str, checkpo
         (F.col("tran_type") == PICK_TRAN_TYPE) & in_trailing_window(F.col("started_at"), as_of, months))
     picks = keep_members(picks, inputs["hazmat_classification"], "item_number", "product_id")
     rows = matched_picks(picks, inputs).select(
-        *_pick_line_projection([F.col("item_number").alias("hazmat_product_id"), "event_time"]))
+        *pick_line_projection([F.col("item_number").alias("hazmat_product_id"), "event_time"]))
     rows = rows.dropDuplicates([*SHIPPING_COLUMNS, "event_time"]).select(*SHIPPING_COLUMNS)
     return _start(rows, "shipping_details", checkpoint, target)
 

@@ -54,10 +54,30 @@ def test_global_top_k_with_ties_matches_brute_force(spark):
 
 def test_group_total_skips_nulls_and_null_keys(spark):
     df = spark.createDataFrame([("a", 1), ("a", None), ("b", 4), (None, 9)], "k string, v long")
-    got = sorted((r["k"] or "-", r["t"]) for r in with_group_total(df, ["k"], "v", "t").collect())
+    got = sorted((r["k"] or "-", r["t"]) for r in with_group_total(df, "k", "v", "t").collect())
     assert got == [("-", None), ("a", 1), ("a", 1), ("b", 4)]
 
 
+def test_group_total_salts_a_hot_key_without_changing_totals(spark):
+    rows = [("hot", i % 7) for i in range(3000)] + [(f"k{i}", i) for i in range(200)] + [(None, 5)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    previous = spark.conf.get("hazmart.hotKeyRows", None)
+    spark.conf.set("hazmart.hotKeyRows", "100")
+    try:
+        got = with_group_total(df, "k", "v", "t").collect()
+    finally:
+        if previous is None:
+            spark.conf.unset("hazmart.hotKeyRows")
+        else:
+            spark.conf.set("hazmart.hotKeyRows", previous)
+    expected = {}
+    for k, v in rows:
+        if k is not None:
+            expected[k] = expected.get(k, 0) + v
+    assert len(got) == len(rows)
+    assert all(r["t"] == (expected[r["k"]] if r["k"] is not None else None) for r in got)
+
+
 def test_parent_rollup_handles_chains_cycles_and_missing_parents(spark):
     # supplier -> parent; 4 and 5 form a cycle that 6 runs into, 8 points at itself,
     # 7's parent is not a supplier of the table.

@@ -309,6 +309,12 @@ def duplicate_pick_audit(spark: SparkSession, location: str) -> DataFrame:
     return audits.duplicate_pick_audit(_inputs(spark, location)["tran_log"])
 
 
+def late_pick_audit(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """How late hazardous picks are logged per warehouse and month, against the streaming lateness."""
+    inputs = _inputs(spark, location)
+    return audits.late_pick_audit(inputs["tran_log"], inputs["hazmat_classification"], as_of)
+
+
 def ingest_validate_inputs(spark: SparkSession, location: str) -> DataFrame:
     """Validate the twelve inputs against their declared schemas and count them."""
     return ingest.ingest_validate_inputs(_inputs(spark, location))

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazmart.functions.scalars import parse_int64
+from hazmart.functions.scalars import (
+    DEFAULT_MONTHS,
+    PICK_TRAN_TYPE,
+    in_trailing_window,
+    month_start,
+    parse_int64,
+    resolve_as_of,
+)
+from hazmart.operators.relational import keep_members
 from hazmart.plans.classification import HAZARD_ATTRIBUTES
 from hazmart.sources.schemas import HAZMAT_CLASSIFICATION
 
@@ -79,3 +87,34 @@ def duplicate_pick_audit(tran_log: DataFrame) -> DataFrame:
         "distinct_ids", "repeated_ids",
         (F.coalesce("total_rows", F.lit(0).cast("bigint"))
          - F.coalesce("distinct_rows", F.lit(0).cast("bigint"))).alias("repeated_rows"))
+
+
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def late_pick_audit(tran_log: DataFrame, classification: DataFrame, as_of=None, months: int = DEFAULT_MONTHS,
+                    late_after_hours: int = 24, lateness_days: int = 21) -> DataFrame:
+    """How late hazardous picks of the trailing window were logged, per warehouse and month.
+
+    Each log id counts once. ``late_picks`` were logged more than
+    ``late_after_hours`` after they started; ``beyond_lateness`` more than
+    ``lateness_days`` after, which is the delay the streaming jobs' watermarks
+    allow: a non-zero count means those jobs would have dropped picks.
+    """
+    as_of = resolve_as_of(as_of)
+    picks = tran_log.where((F.col("tran_type") == PICK_TRAN_TYPE)
+                           & in_trailing_window(F.col("started_at"), as_of, months))
+    picks = keep_members(picks, classification, "item_number", "product_id")
+    lag = F.expr("timestampdiff(MICROSECOND, started_at, logged_at)")
+    ids = picks.select("tran_log_id", "warehouse_id", "started_at", "logged_at").distinct().select(
+        "warehouse_id", month_start(F.col("started_at")).alias("month_start"), lag.alias("lag"))
+    per_month = ids.groupBy("warehouse_id", "month_start").agg(
+        F.count(F.lit(1)).alias("picks"),
+        F.count(F.when(F.col("lag") > F.lit(late_after_hours * _MICROS_PER_HOUR), F.lit(1))).alias("late_picks"),
+        F.count(F.when(F.col("lag") > F.lit(lateness_days * 24 * _MICROS_PER_HOUR), F.lit(1))).alias(
+            "beyond_lateness"),
+        F.max("lag").alias("max_lag"))
+    return per_month.select(
+        "warehouse_id", "month_start", "picks", "late_picks", "beyond_lateness",
+        (F.col("max_lag").cast("double") / F.lit(float(_MICROS_PER_HOUR))).alias("max_lag_hours"),
+        (F.col("late_picks").cast("double") / F.col("picks").cast("double")).alias("late_share"))

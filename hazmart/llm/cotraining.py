@@ -25,15 +25,17 @@ from hazmart.llm.hashing import mixed, shingle_hashes, text_slices, word_hashes
 from hazmart.llm.tables import read_table
 
 #: Most documents that classifiers are fitted on.
-LABELLED, POOL = 4000, 3000
+LABELLED, POOL = 4000, 2000
 #: Every fifth labelled document is kept for the calibration.
 HELD_OUT = 5
 ROUNDS = 3
 #: A view is sure of a document from this probability on, and hands on so many of them per class and round.
 SURE, HANDED_ON = 0.97, 300
 LEAST_QUALITY = 0.5
+#: The calibration sees opinions up to this strength (in logits), so that one view's certainty doesn't set the scale.
+STRONGEST = 6.0
 
-GRAMS = 2048
+GRAMS = 1024
 CONTENT = GRAMS + 3
 _SOURCES, _LANGUAGES, _LAYOUT = 64, 16, 4
 METADATA = _SOURCES + _LANGUAGES + _LAYOUT
@@ -89,7 +91,7 @@ class View:
         return features @ self.weights + self.constant
 
 
-def fit(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, steps: int = 250) -> View:
+def fit(features: np.ndarray, labels: np.ndarray, penalty: float = 5e-3, steps: int = 150) -> View:
     """Logistic regression on standardised features, by accelerated gradient steps. No rows give no opinion."""
     if not len(labels):
         return View(np.zeros(features.shape[1], np.float32))
@@ -174,32 +176,48 @@ def train(documents: DataFrame, labels: DataFrame) -> Classifier:
                 new = np.setdiff1d(pool[best[sure[best] >= SURE]], rows[other])
                 rows[other] = np.concatenate([rows[other], new])
                 targets[other] = np.concatenate([targets[other], np.full(len(new), good, np.float32)])
-    logits = np.stack([v.logits(x[held_out]) for v, x in zip(fitted, views)], 1).clip(-30, 30)
+    logits = np.stack([v.logits(x[held_out]) for v, x in zip(fitted, views)], 1).clip(-STRONGEST, STRONGEST)
     return Classifier(*fitted, fit(logits, label[held_out].astype(np.float32), penalty=1e-2))
 
 
+SCORES = "doc_id long, quality double, content_quality double, metadata_quality double, kept boolean"
+
+
+def _scored(model: Classifier, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Scores of the rows of a batch, in order."""
+    chance = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    for first, data, offsets in text_slices(batch.column("text")):
+        n = len(offsets) - 1
+        grams, owner, shares = _content(data, offsets)
+        own = np.bincount(owner, model.content.weights[grams], n) / np.maximum(np.bincount(owner, minlength=n), 1)
+        logits = np.stack([own + shares @ model.content.weights[GRAMS:] + model.content.constant,
+                           model.metadata.logits(_metadata(batch, first, data, offsets))], 1).clip(-STRONGEST, STRONGEST)
+        with_words = word_hashes(data, offsets)[1] > 0
+        quality = np.where(with_words, chance(model.together.logits(logits)), 0.0)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").slice(first, n), pa.array(quality), pa.array(chance(logits[:, 0])),
+             pa.array(chance(logits[:, 1])), pa.array(quality >= LEAST_QUALITY)], [f.split()[0] for f in SCORES.split(", ")])
+
+
 def score(documents: DataFrame, model: Classifier) -> DataFrame:
     """``doc_id``, ``quality`` (probability), that of each view alone, and ``kept`` of every document. Texts without a word have quality 0."""
-    content, metadata, together = model.content, model.metadata, model.together
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chance = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column("text")):
-                n = len(offsets) - 1
-                grams, owner, shares = _content(data, offsets)
-                own = np.bincount(owner, content.weights[grams], n) / np.maximum(np.bincount(owner, minlength=n), 1)
-                logits = np.stack([own + shares @ content.weights[GRAMS:] + content.constant,
-                                   metadata.logits(_metadata(batch, first, data, offsets))], 1).clip(-30, 30)
-                with_words = word_hashes(data, offsets)[1] > 0
-                quality = np.where(with_words, chance(together.logits(logits)), 0.0)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, n), pa.array(quality), pa.array(chance(logits[:, 0])),
-                     pa.array(chance(logits[:, 1])), pa.array(quality >= LEAST_QUALITY)],
-                    ["doc_id", "quality", "content_quality", "metadata_quality", "kept"])
+            yield from _scored(model, batch)
+
+    return documents.select(documents["doc_id"].cast("long"), "text", "source", "lang").mapInArrow(run, SCORES)
+
+
+def keep_good(documents: DataFrame, model: Classifier) -> DataFrame:
+    """The rows of ``documents`` that :func:`score` keeps, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [x.column("kept") for x in _scored(model, batch)]
+            yield batch.filter(pa.concat_arrays(kept)) if kept else batch
 
-    return documents.select(documents["doc_id"].cast("long"), "text", "source", "lang").mapInArrow(
-        run, "doc_id long, quality double, content_quality double, metadata_quality double, kept boolean")
+    return documents.mapInArrow(run, documents.schema)
 
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:

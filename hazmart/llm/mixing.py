@@ -151,5 +151,13 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
         (F.col("_whole") * F.col("size") + F.col("_extra")).cast("long").alias("taken"))
 
 
+def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
+    """``documents`` in the mix: each row as often as its words were taken, to the nearest whole copy. Ids must not repeat."""
+    copies = mix(documents, weights, share).where("taken > 0").select(
+        F.col("doc_id").alias("_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
+    taken = documents.join(copies.where("_copies > 0"), F.col("doc_id") == F.col("_id"))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*documents.columns)
+
+
 def document_mix(spark: SparkSession, location: str) -> DataFrame:
     return mix(read_table(spark, location, "documents"))

@@ -20,10 +20,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,10 @@ VOCABULARY = "byte_bpe_50k.json"
 
 #: No piece holds a character that is not blank followed by one that is.
 _SAFE_CUT = regex.compile(r"(?<=\S)(?=\s)")
+#: The same for the two commonest blanks, which is faster.
+_WORD_CUT = re.compile(r"(?=[ \n])(?<=\S)")
+#: Words whose ids a process remembers before it starts anew.
+KNOWN_WORDS = 150_000
 
 
 class Codec:
@@ -50,6 +55,8 @@ class Codec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.part_chars = part_chars
+        self.known: dict[str, list[int]] = {}
+        self.shown = [str(i) for i in range(max(self.tokenizer.get_vocab().values(), default=0) + 1)]
         added = self.tokenizer.get_added_tokens_decoder()
         self.special = regex.compile("|".join(regex.escape(x.content) for x in added.values())) if added else None
 
@@ -73,10 +80,21 @@ class Codec:
             batch.append(part)
             size += len(part)
             if size >= BATCH_CHARS:
-                yield from (x.ids for x in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+                yield from self._by_word(batch)
                 batch, size = [], 0
-        if batch:
-            yield from (x.ids for x in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+        yield from self._by_word(batch)
+
+    def _by_word(self, parts: list[str]) -> Iterator[list[int]]:
+        """Ids of each part, put together from words; only new words go through the library."""
+        words = [_WORD_CUT.split(part) for part in parts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        known = self.known
+        new = list({word for each in words for word in each if word not in known})
+        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[word] = encoded.ids
+        for each in words:
+            yield list(chain.from_iterable([known[word] for word in each]))
 
     def _parts(self, text: str) -> list[list[str]]:
         """The text as independent pieces, each a list of one string, or of the leaves of its tree."""
@@ -161,7 +179,9 @@ class Codec:
         return before, window.decode(), after
 
     def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        """The text of each list of ids. Bytes that are no text, which only ids from elsewhere give, become U+FFFD."""
+        table = token_bytes(self.tokenizer)
+        return [b"".join([table[i] for i in x]).decode(errors="replace") for x in ids]
 
 
 _BYTES: dict[int, list[bytes]] = {}
@@ -173,7 +193,7 @@ def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in shown} | {
             chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
-        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
         table = [b""] * (max(vocabulary.values()) + 1)
         for token, at in vocabulary.items():
             table[at] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
@@ -239,7 +259,7 @@ def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").slice(first, len(texts)),
                     "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
-                    "ids_sha256": [hashlib.sha256(",".join(map(str, x)).encode()).hexdigest() for x in ids],
+                    "ids_sha256": [hashlib.sha256(",".join([own.shown[i] for i in x]).encode()).hexdigest() for x in ids],
                     "decoded_sha256": [hashlib.sha256(x.encode()).hexdigest() for x in decoded]})
 
     return documents.select(documents["doc_id"].cast("long"), "text").mapInArrow(

@@ -29,10 +29,6 @@ from hazmart.plans import (
 from hazmart.sources.storage import shared_folder
 from hazmart.sources.tables import Inputs
 
-# Threshold of the large-order report when the caller gives none: orders
-# whose hazardous pick total exceeds this many units.
-DEFAULT_ORDER_LIMIT = 100
-
 
 def _inputs(spark: SparkSession, location: str) -> Inputs:
     return Inputs(spark, location)
@@ -234,7 +230,7 @@ def order_hazard_class_mix(spark: SparkSession, location: str, as_of=None) -> Da
     return shipping_reports.order_hazard_class_mix(_inputs(spark, location), as_of)
 
 
-def orders_over_hazmat_limit(spark: SparkSession, location: str, limit: int = DEFAULT_ORDER_LIMIT,
+def orders_over_hazmat_limit(spark: SparkSession, location: str, limit: int,
                              as_of=None) -> DataFrame:
     """Orders whose hazardous pick total exceeds ``limit``."""
     return shipping_reports.orders_over_hazmat_limit(_inputs(spark, location), limit, as_of)

@@ -1,7 +1,8 @@
 """Forecast of monthly hazardous pick quantity per warehouse.
 
-The history is the trailing window of shipping rows summed per warehouse
-and calendar month, with months without picks counted as zero (the month
+The history is the complete calendar months of the trailing window (the two
+months at its ends are cut off and would bend the trend), summed per warehouse
+and month, with months without picks counted as zero (the month
 calendar per warehouse is generated, so gaps do not shift the trend).
 Warehouses are keyed by id (a warehouse without a city has a NULL label but
 its own history). Each warehouse gets an ordinary least-squares line through (month index,
@@ -39,9 +40,11 @@ def monthly_history(shipping: DataFrame, first_month, last_month) -> DataFrame:
 def pick_volume_forecast(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS, horizon: int = 3) -> DataFrame:
     """Per warehouse, forecast quantity for each of the ``horizon`` months after the run date's month."""
     as_of = resolve_as_of(as_of)
-    last_month = as_of.replace(day=1)
-    first_month = minus_months(last_month, months)
-    history = monthly_history(shipping_with_warehouse(inputs, as_of, months), first_month, last_month)
+    last_month = minus_months(as_of.replace(day=1), 1)
+    first_month = minus_months(last_month, months - 2)
+    shipping = shipping_with_warehouse(inputs, as_of, months).where(
+        F.col("month_start").between(F.lit(first_month), F.lit(last_month)))
+    history = monthly_history(shipping, first_month, last_month)
     fit = history.groupBy("warehouse_id", "warehouse_label").agg(
         F.count(F.lit(1)).alias("n"), F.sum("month_index").alias("sx"), F.sum("qty").alias("sy"),
         F.sum(F.col("month_index") * F.col("qty")).alias("sxy"),
@@ -53,7 +56,7 @@ def pick_volume_forecast(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTH
                        slope.alias("trend_per_month"), "sx")
     lines = lines.withColumn("intercept",
                              F.col("mean_monthly_qty") - F.col("trend_per_month") * F.col("sx") / F.col("n"))
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
+    steps = F.explode(F.sequence(F.lit(2), F.lit(horizon + 1))).alias("step")
     future = lines.select("*", steps).withColumn(
         "month_start", F.add_months(F.lit(last_month), F.col("step")))
     index = F.months_between("month_start", F.lit(first_month))

@@ -1,8 +1,7 @@
 -- needs: quantity_on_hand, product_hazard_profile, storage_locations
--- Hazardous stock rows with each product's hazard profile, once per storage bin of the product in that warehouse.
-SELECT i.*, r.class_ref, r.product_name, r.haz_goods, r.class_id, r.un_number, r.battery_included,
-       r.hazard_class, r.packing_group, r.haz_weight, r.lithium_battery, r.battery_composition,
-       r.cell_weight, r.battery_shipment, l.location_id
-FROM quantity_on_hand i
-JOIN product_hazard_profile r ON i.product_id = r.product_id
-LEFT JOIN storage_locations l ON l.product_id = i.product_id AND l.warehouse_id = i.warehouse_id
+-- Stock rows times hazard profiles of the product times its bins in the warehouse (or one row without a bin).
+SELECT stock.*, profile.class_ref, profile.product_name, profile.haz_goods, profile.class_id,
+       profile.* EXCLUDE (product_id, sku, class_id, class_ref, product_name, haz_goods), bins.location_id
+FROM quantity_on_hand stock
+JOIN product_hazard_profile profile USING (product_id)
+LEFT JOIN storage_locations bins USING (product_id, warehouse_id)

@@ -1,14 +1,8 @@
--- One hazard profile per (product, SKU, class id, class ref, product name).
-SELECT product_id, sku, class_id, class_ref, product_name,
-       COALESCE(MAX(haz_goods), MIN(haz_goods)) AS haz_goods,
-       COALESCE(MAX(un_number), MIN(un_number)) AS un_number,
-       COALESCE(MAX(battery_included), MIN(battery_included)) AS battery_included,
-       COALESCE(MAX(hazard_class), MIN(hazard_class)) AS hazard_class,
-       COALESCE(MAX(packing_group), MIN(packing_group)) AS packing_group,
-       COALESCE(MAX(haz_weight), MIN(haz_weight)) AS haz_weight,
-       COALESCE(MAX(lithium_battery), MIN(lithium_battery)) AS lithium_battery,
-       COALESCE(MAX(battery_composition), MIN(battery_composition)) AS battery_composition,
-       COALESCE(MAX(cell_weight), MIN(cell_weight)) AS cell_weight,
-       COALESCE(MAX(battery_shipment), MIN(battery_shipment)) AS battery_shipment
+-- The largest declared value of every hazard attribute, per product, SKU, class and product name.
 FROM hazmat_classification
-GROUP BY product_id, sku, class_id, class_ref, product_name
+SELECT product_id, sku, class_id, class_ref, product_name,
+       max(haz_goods) haz_goods, max(un_number) un_number, max(battery_included) battery_included,
+       max(hazard_class) hazard_class, max(packing_group) packing_group, max(haz_weight) haz_weight,
+       max(lithium_battery) lithium_battery, max(battery_composition) battery_composition,
+       max(cell_weight) cell_weight, max(battery_shipment) battery_shipment
+GROUP BY ALL

@@ -1,13 +1,14 @@
 -- needs: shipping_details, inventory_by_location
--- Shipping rows with numeric store order number, the order's hazardous total and current stock attributes.
-SELECT CASE WHEN regexp_full_match(trim(m.store_order_number), '[+-]?[0-9]+')
-            THEN TRY_CAST(trim(m.store_order_number) AS BIGINT) END AS store_order_number_int,
-       m.*, ij.total_order_number, ij.total_hazmat_qty, lj.*
-FROM shipping_details m
-JOIN (SELECT order_number AS total_order_number, CAST(SUM(tran_qty) AS BIGINT) AS total_hazmat_qty
-      FROM shipping_details GROUP BY order_number) ij
-  ON ij.total_order_number = m.order_number
-LEFT JOIN (SELECT DISTINCT product_id, sku, class_ref, product_name, class_id, haz_goods, un_number,
-                  battery_included, hazard_class, packing_group, haz_weight, lithium_battery
-           FROM inventory_by_location) lj
-  ON m.item_number = lj.product_id
+-- Each shipped line with the running facts a reader looks up: the order's total and what is known of the product's stock.
+WITH stocked AS (
+    SELECT product_id, sku, class_ref, product_name, class_id, haz_goods, un_number, battery_included, hazard_class,
+           packing_group, haz_weight, lithium_battery
+    FROM inventory_by_location GROUP BY ALL
+), shipped AS (
+    SELECT CASE WHEN regexp_full_match(trim(store_order_number), '[+-]?[0-9]+')
+                THEN TRY_CAST(trim(store_order_number) AS BIGINT) END AS store_order_number_int,
+           *, order_number AS total_order_number,
+           CAST(sum(tran_qty) OVER (PARTITION BY order_number) AS BIGINT) AS total_hazmat_qty
+    FROM shipping_details
+)
+SELECT shipped.*, stocked.* FROM shipped LEFT JOIN stocked ON stocked.product_id = shipped.item_number

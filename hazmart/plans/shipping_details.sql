@@ -1,22 +1,4 @@
--- Distinct picks of hazardous products for live orders in the trailing 24 months before the run date.
-WITH t1 AS (
-    SELECT DISTINCT
-           tl.tran_log_id,
-           CAST(tl.started_at AS DATE) AS start_date,
-           strftime(tl.started_at, '%B %Y') AS month_name,
-           tl.started_at,
-           CAST(date_trunc('month', tl.started_at) AS DATE) AS month_start,
-           ws.warehouse_id || ' - ' || ws.city AS warehouse_label,
-           tl.item_number, tl.tran_qty, bl.hu_indicator,
-           wo.order_number, wo.order_id, wo.store_order_number,
-           haz.product_id AS hazmat_product_id
-    FROM tran_log tl
-    JOIN bin_location bl ON tl.warehouse_id = bl.warehouse_id AND tl.location_id = bl.location_id
-    JOIN warehouse_order wo ON tl.control_number = wo.order_number
-    LEFT JOIN (SELECT DISTINCT product_id FROM hazmat_classification) haz ON haz.product_id = tl.item_number
-    JOIN warehouse_site ws ON tl.warehouse_id = ws.warehouse_id
-    WHERE tl.tran_type = '301'
-      AND tl.started_at BETWEEN CAST({as_of} - INTERVAL 24 MONTH AS TIMESTAMP) AND CAST({as_of} AS TIMESTAMP)
-      AND wo.type_id IN (38, 414, 416, 419)
-)
-SELECT * FROM t1 WHERE hazmat_product_id IS NOT NULL
+-- needs: pick_lines
+-- The pick lines of products that have a hazard declaration.
+FROM pick_lines SELECT *, item_number AS hazmat_product_id
+WHERE EXISTS (FROM hazmat_classification declared WHERE declared.product_id = pick_lines.item_number)

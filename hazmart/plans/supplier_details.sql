@@ -1,11 +1,8 @@
 -- needs: product_catalog, supplier_hazard_profile
--- Live catalog products with each supplier's hazard profile for that SKU.
-SELECT wc.*, hz.product_id, hz.sku AS profile_sku, hz.class_id AS profile_class_id,
-       hz.class_ref AS profile_class_ref, hz.supplier_id AS profile_supplier_id,
-       hz.supplier_name AS profile_supplier_name,
-       hz.haz_goods, hz.un_number, hz.battery_included, hz.hazard_class, hz.packing_group, hz.haz_weight,
-       hz.lithium_battery, hz.battery_composition, hz.cell_weight, hz.battery_shipment
-FROM product_catalog wc
-JOIN supplier_hazard_profile hz ON hz.sku = wc.sku AND hz.supplier_id = wc.supplier_id
-WHERE wc.sku IN (SELECT sku FROM hazmat_classification)
-  AND wc.status_name = 'Live Product'
+-- Live catalog rows beside what the row's own supplier declared for the SKU.
+SELECT live.*, declared.product_id, declared.sku AS profile_sku, declared.class_id AS profile_class_id,
+       declared.class_ref AS profile_class_ref, declared.supplier_id AS profile_supplier_id,
+       declared.supplier_name AS profile_supplier_name,
+       declared.* EXCLUDE (product_id, sku, class_id, class_ref, supplier_id, supplier_name)
+FROM (FROM product_catalog WHERE status_name = 'Live Product') live, supplier_hazard_profile declared
+WHERE live.sku = declared.sku AND live.supplier_id = declared.supplier_id

@@ -53,33 +53,16 @@ def conform(df: DataFrame, table: str, declared: T.StructType | None = None) ->
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
-# Paths whose file schema has been checked in this application. Later reads
-# pass the declared schema and skip Spark's schema-inference job.
-_CHECKED_PATHS: set[tuple[str, str]] = set()
-
-
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read one input table by catalog name or from ``<location>/<table>.parquet``.
 
     ``location`` is either a folder holding one Parquet file or folder per
-    table, or a catalog database name prefixed with ``catalog:``. The first
-    read of a path in an application checks the file schema against the
-    declaration; later reads reuse the checked declaration.
+    table, or a catalog database name prefixed with ``catalog:``. Every read
+    checks the schema, as a table may have been rewritten since the last one.
     """
     if location.startswith("catalog:"):
         return conform(spark.table(f"{location[len('catalog:'):]}.{table}"), table)
-    path = os.path.join(location, f"{table}.parquet")
-    key = (spark.sparkContext.applicationId, path)
-    if key in _CHECKED_PATHS:
-        return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
-    df = conform(spark.read.parquet(path), table)
-    _CHECKED_PATHS.add(key)
-    return df
-
-
-# Row-bound proofs of lookup tables, per session and table location. A
-# lookup table's size class does not change between reports of one session.
-_BOUND_PROOFS: dict[tuple[str, str, str], bool] = {}
+    return conform(spark.read.parquet(os.path.join(location, f"{table}.parquet")), table)
 
 
 class Inputs(Mapping):
@@ -119,20 +102,11 @@ class Inputs(Mapping):
         if table not in self._lookups:
             df = self[table]
             bound = LOOKUP_TABLE_ROW_BOUND.get(table)
-            if bound is not None and self._within_bound(table, df, bound):
+            if bound is not None and df.limit(bound + 1).count() <= bound:
                 df = F.broadcast(df)
             self._lookups[table] = df
         return self._lookups[table]
 
-    def _within_bound(self, table: str, df: DataFrame, bound: int) -> bool:
-        key = (self.spark.sparkContext.applicationId, str(self.location), table)
-        if self.location is None or key not in _BOUND_PROOFS:
-            proof = df.limit(bound + 1).count() <= bound
-            if self.location is None:
-                return proof
-            _BOUND_PROOFS[key] = proof
-        return _BOUND_PROOFS[key]
-
     def with_table(self, table: str, df: DataFrame) -> "Inputs":
         """A copy of these inputs with one table replaced (for example by a filtered slice)."""
         return Inputs(self.spark, self.location, {**self._frames, table: df})
@@ -145,7 +119,3 @@ class Inputs(Mapping):
             names.append(prefix + table)
         return names
 
-
-def load_inputs(spark: SparkSession, location: str) -> Inputs:
-    """Inputs of a refresh read from ``location`` (see :func:`read_table`)."""
-    return Inputs(spark, location)

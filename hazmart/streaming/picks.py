@@ -5,15 +5,15 @@ folder of files, a message bus, anything Spark can read as a stream) and
 writes to an exactly-once sink with a checkpoint, so a restarted query
 neither loses nor repeats rows.
 
-Event time is ``started_at``. Rows are logged up to 20 days after they
-start, so the watermark trails the latest start seen by ``lateness``
-(21 days by default): state for a pick is kept until no copy of it can
-still arrive, then dropped, which keeps state proportional to three weeks
-of picks rather than the whole log. The optimizer pushes each job's row
-filters below the watermark, so event time advances with the rows the job
-keeps. Watermarks need a zone-aware timestamp, so the zone-free ``started_at`` is
-carried as ``event_time`` (or its hour as ``event_hour``) for the watermark
-while reports keep the zone-free values.
+Rows are logged up to 20 days after they start, and may come later still. The
+log copy, the shipping rows and the order totals take every row whenever it
+comes: each micro-batch is compared with what its days already hold (see
+``appended``), inside the batch, where joins are planned from measured sizes.
+
+Only the hourly counts need a watermark, as an hour is published once and for
+good. It trails the latest start seen by ``lateness`` (21 days by default).
+Watermarks need a zone-aware timestamp, so the hour of the zone-free
+``started_at`` is carried as ``event_hour`` beside the zone-free values.
 """
 
 from __future__ import annotations
@@ -22,14 +22,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from hazmart.functions.scalars import DEFAULT_MONTHS, LIVE_ORDER_TYPES, PICK_TRAN_TYPE, in_trailing_window, resolve_as_of
+from hazmart.functions.scalars import DEFAULT_MONTHS, LIVE_ORDER_TYPES, PICK_TRAN_TYPE, resolve_as_of
 from hazmart.operators.relational import keep_members
-from hazmart.plans.shipping import SHIPPING_COLUMNS, pick_line_projection, matched_picks
+from hazmart.plans.shipping import SHIPPING_COLUMNS, matched_picks, pick_line_projection, window_picks
 from hazmart.sources.schemas import TRAN_LOG
 from hazmart.sources.tables import Inputs
-from hazmart.streaming.upsert import batch_writer
+from hazmart.streaming.appended import append_new
+from hazmart.streaming.upsert import batch_writer, read_upserts
 
 DEFAULT_LATENESS = "21 days"
 
@@ -48,50 +50,29 @@ def start_hour(ts) -> F.Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def _watermarked(log: DataFrame, lateness: str, column: str = "event_time") -> DataFrame:
-    if column == "event_hour":
-        event = start_hour("started_at").cast("timestamp")
-    else:
-        event = F.col("started_at").cast("timestamp")
-    return log.withColumn(column, event).withWatermark(column, lateness)
+def _each_batch(log: DataFrame, name: str, checkpoint: str, write) -> StreamingQuery:
+    return log.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(write).start()
 
 
-def _first_copies(log: DataFrame, column: str = "event_time") -> DataFrame:
-    """One row per log id: repeated deliveries are identical, started_at included."""
-    return log.dropDuplicates(["tran_log_id", column])
+def pick_dedupe_stream(log: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Keep a de-duplicated copy of the log in an appended table: one delivery of each id, all columns unchanged."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_new(batch.select(*TRAN_LOG.fieldNames()), batch_id, target, ["tran_log_id"], "started_at")
 
-
-def _start(df: DataFrame, name: str, checkpoint: str, target: str | None = None, mode: str = "append",
-           foreach_batch=None) -> StreamingQuery:
-    writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
-    if foreach_batch is not None:
-        return writer.foreachBatch(foreach_batch).start()
-    return writer.format("parquet").start(target)
-
-
-def pick_dedupe_stream(log: DataFrame, target: str, checkpoint: str,
-                       lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    """Keep a de-duplicated copy of the log: the first delivery of each id, all columns unchanged."""
-    first = _first_copies(_watermarked(log, lateness))
-    return _start(first.select(*TRAN_LOG.fieldNames()), "pick_dedupe", checkpoint, target)
+    return _each_batch(log, "pick_dedupe", checkpoint, write)
 
 
 def shipping_details_stream(log: DataFrame, inputs: Inputs, target: str, checkpoint: str, as_of=None,
-                            months: int = DEFAULT_MONTHS, lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    """Append hazardous pick details for a fixed run date as log rows arrive.
-
-    The bin, order and warehouse tables are static sides of stream-static
-    joins. Rows are de-duplicated over all output columns with the watermark,
-    so a late or repeated delivery adds nothing twice.
-    """
+                            months: int = DEFAULT_MONTHS) -> StreamingQuery:
+    """Append hazardous pick details for a fixed run date as log rows arrive; equal rows stand once."""
     as_of = resolve_as_of(as_of)
-    picks = _watermarked(log, lateness).where(
-        (F.col("tran_type") == PICK_TRAN_TYPE) & in_trailing_window(F.col("started_at"), as_of, months))
-    picks = keep_members(picks, inputs["hazmat_classification"], "item_number", "product_id")
-    rows = matched_picks(picks, inputs).select(
-        *pick_line_projection([F.col("item_number").alias("hazmat_product_id"), "event_time"]))
-    rows = rows.dropDuplicates([*SHIPPING_COLUMNS, "event_time"]).select(*SHIPPING_COLUMNS)
-    return _start(rows, "shipping_details", checkpoint, target)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        picks = keep_members(window_picks(batch, as_of, months), inputs["hazmat_classification"], "item_number", "product_id")
+        rows = matched_picks(picks, inputs).select(*pick_line_projection([F.col("item_number").alias("hazmat_product_id")]))
+        append_new(rows, batch_id, target, SHIPPING_COLUMNS, "started_at")
+
+    return _each_batch(log, "shipping_details", checkpoint, write)
 
 
 def hourly_hazmat_picks_stream(log: DataFrame, classification: DataFrame, target: str, checkpoint: str,
@@ -101,28 +82,43 @@ def hourly_hazmat_picks_stream(log: DataFrame, classification: DataFrame, target
     Append mode emits each hour once the watermark has passed its end, i.e.
     once no late row can change it any more.
     """
-    picks = _watermarked(log, lateness, "event_hour").where(F.col("tran_type") == PICK_TRAN_TYPE)
+    timed = log.withColumn("event_hour", start_hour("started_at").cast("timestamp")).withWatermark("event_hour", lateness)
+    picks = timed.where(F.col("tran_type") == PICK_TRAN_TYPE)
     picks = keep_members(picks, classification, "item_number", "product_id")
-    picks = _first_copies(picks, "event_hour").withColumn("window_start", start_hour("started_at"))
+    picks = picks.dropDuplicates(["tran_log_id", "event_hour"]).withColumn("window_start", start_hour("started_at"))
     hourly = picks.groupBy("warehouse_id", "event_hour", "window_start").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("tran_qty").alias("qty"))
     out = hourly.select("warehouse_id", "window_start", "lines", "qty")
-    return _start(out, "hourly_hazmat_picks", checkpoint, target)
+    return (out.writeStream.queryName("hourly_hazmat_picks").outputMode("append")
+            .option("checkpointLocation", checkpoint).format("parquet").start(target))
+
+
+ORDER_TOTALS_SCHEMA = T.StructType([
+    T.StructField("order_number", T.StringType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("total_qty", T.LongType()),
+])
 
 
 def order_totals_stream(log: DataFrame, inputs: Inputs, target: str, checkpoint: str,
-                        order_types: Sequence[int] = LIVE_ORDER_TYPES,
-                        lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
+                        order_types: Sequence[int] = LIVE_ORDER_TYPES) -> StreamingQuery:
     """Running hazardous lines and quantity per live order, upserted as rows arrive.
 
-    State holds one row per order number (plus three weeks of ids for
-    de-duplication); each batch upserts only the orders it changed.
+    Each batch keeps its new picks under ``target/_picks`` and adds their sums to
+    the totals of the orders that they touch.
     """
-    live_orders = (inputs["warehouse_order"].where(F.col("type_id").isin(list(order_types)))
-                   .select(F.col("order_number").alias("control_number")))
-    picks = _watermarked(log, lateness).where(F.col("tran_type") == PICK_TRAN_TYPE)
-    picks = keep_members(picks, inputs["hazmat_classification"], "item_number", "product_id")
-    picks = _first_copies(keep_members(picks, live_orders, "control_number"))
-    totals = picks.groupBy(F.col("control_number").alias("order_number")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("tran_qty").alias("total_qty"))
-    return _start(totals, "order_totals", checkpoint, mode="update", foreach_batch=batch_writer(target))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        live_orders = (inputs["warehouse_order"].where(F.col("type_id").isin(list(order_types)))
+                       .select(F.col("order_number").alias("control_number")))
+        picks = keep_members(batch.where(F.col("tran_type") == PICK_TRAN_TYPE), inputs["hazmat_classification"],
+                             "item_number", "product_id")
+        picks = keep_members(picks, live_orders, "control_number")
+        new = append_new(picks.select("tran_log_id", "started_at", F.col("control_number").alias("order_number"), "tran_qty"),
+                         batch_id, f"{target}/_picks", ["tran_log_id"], "started_at")
+        added = new.groupBy("order_number").agg(F.count(F.lit(1)).alias("lines"), F.sum("tran_qty").alias("total_qty"))
+        before = read_upserts(batch.sparkSession, target, ["order_number"], ORDER_TOTALS_SCHEMA, before=batch_id)
+        totals = before.join(added.select("order_number"), "order_number", "left_semi").unionByName(added)
+        batch_writer(target)(totals.groupBy("order_number").agg(
+            F.sum("lines").alias("lines"), F.sum("total_qty").alias("total_qty")), batch_id)
+
+    return _each_batch(log, "order_totals", checkpoint, write)

@@ -29,17 +29,21 @@ def batch_writer(target: str):
     return write
 
 
-def read_upserts(spark: SparkSession, target: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+def read_upserts(spark: SparkSession, target: str, keys: Sequence[str], schema: T.StructType,
+                 before: int | None = None) -> DataFrame:
     """The current table: for every key, the row of the latest batch that changed it.
 
     ``schema`` is the row schema; an upsert table with no batches yet reads
     as an empty table of that schema. NULL key values form their own keys.
+    With ``before`` it is the table as it was when that batch began.
     """
     slices_schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     try:
         slices = spark.read.schema(slices_schema).parquet(os.path.join(target, "_batches"))
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    if before is not None:
+        slices = slices.where(F.col("batch_id") < before)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = slices.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values]).select(*schema.fieldNames())

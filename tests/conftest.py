@@ -5,11 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from hazmart.sources.schemas import INPUT_SCHEMAS
+from compare import duck_connection
 
 
 def data_root() -> str:
@@ -42,17 +41,9 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck_connection(location: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for table in INPUT_SCHEMAS:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{location}/{table}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck():
-    cache: dict[str, duckdb.DuckDBPyConnection] = {}
+    cache: dict = {}
 
     def get(location: str) -> duckdb.DuckDBPyConnection:
         if location not in cache:

@@ -58,16 +58,23 @@ def test_imputation_covers_every_declaration_with_a_gap(spark, odd):
 def test_forecast_matches_a_least_squares_fit_of_the_monthly_history(spark, sf001):
     shipping = shipping_with_warehouse(Inputs(spark, sf001), AS_OF).groupBy("warehouse_id", "month_start").agg(
         F.sum("tran_qty").alias("qty")).collect()
-    months = [dt.date(2023 + (5 + i) // 12, (5 + i) % 12 + 1, 1) for i in range(25)]
-    assert months[0] == dt.date(2023, 6, 1) and months[-1] == dt.date(2025, 6, 1)
+    months = [dt.date(2023 + (6 + i) // 12, (6 + i) % 12 + 1, 1) for i in range(23)]
+    assert months[0] == dt.date(2023, 7, 1) and months[-1] == dt.date(2025, 5, 1)
     series: dict = {}
     for r in shipping:
-        series.setdefault(r["warehouse_id"], {})[r["month_start"]] = r["qty"] or 0
+        if r["month_start"] in months:
+            series.setdefault(r["warehouse_id"], {})[r["month_start"]] = r["qty"] or 0
     forecast = jobs.pick_volume_forecast(spark, sf001, as_of=AS_OF).collect()
     assert len(forecast) == 3 * len(series)
     for r in forecast:
         y = np.array([series[r["warehouse_id"]].get(m, 0) for m in months], dtype=float)
-        slope, intercept = np.polyfit(np.arange(25, dtype=float), y, 1)
+        slope, intercept = np.polyfit(np.arange(23, dtype=float), y, 1)
         step = (r["month_start"].year - 2025) * 12 + r["month_start"].month - 6
         assert abs(r["trend_per_month"] - slope) < 1e-6
-        assert abs(r["forecast_qty"] - max(0.0, intercept + slope * (24 + step))) < 1e-6
+        assert abs(r["forecast_qty"] - max(0.0, intercept + slope * (23 + step))) < 1e-6
+
+
+def test_forecast_does_not_depend_on_the_day_of_the_month(spark, sf001):
+    early, late = ({(r["warehouse_id"], r["month_start"]): r["forecast_qty"] for r in jobs.pick_volume_forecast(
+        spark, sf001, as_of=dt.date(2025, 6, day)).collect()} for day in (2, 28))
+    assert early == late

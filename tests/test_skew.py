@@ -18,8 +18,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
-from conftest import duck_connection
+from compare import duck_connection, assert_same_rows
 from hazmart import jobs
 from hazmart.plans import statements
 from hazmart.sources.schemas import INPUT_SCHEMAS

@@ -8,7 +8,9 @@ import time
 
 from builders import PRODUCT, declaration, frame, make_inputs
 from compare import spark_rows
+from hazmart.sources.schemas import TRAN_LOG
 from hazmart.streaming import picks, profiles
+from hazmart.streaming.appended import append_new, read_appended
 
 
 def _row(tid, started, logged_days=0.0, qty=1, item=PRODUCT, warehouse="02", tran_type="301"):
@@ -41,12 +43,22 @@ def test_dedupe_keeps_first_copies_and_restarts_without_repeating(spark, scratch
     query.processAllAvailable()
     query.stop()
     # Restart from the checkpoint; a repeat of id 2 arrives ten days later with new rows.
-    _drop(spark, folder, [_row(3, "2024-01-05 10:00:00", logged_days=6), _row(2, "2024-01-01 09:00:00")], "b")
+    # A start in the far future must not make later rows too late, and 4 is logged two months after its start.
+    _drop(spark, folder, [_row(3, "2024-01-05 10:00:00", logged_days=6), _row(2, "2024-01-01 09:00:00"), _row(5, "2030-01-01 00:00:00")], "b")
+    _drop(spark, folder, [_row(4, "2023-11-01 10:00:00", logged_days=60), _row(1, "2024-01-01 08:00:00")], "c")
     query = picks.pick_dedupe_stream(picks.read_log_stream(spark, folder), target, ckpt)
     query.processAllAvailable()
     query.stop()
-    ids = sorted(r["tran_log_id"] for r in spark.read.parquet(target).collect())
-    assert ids == [1, 2, 3]
+    ids = sorted(r["tran_log_id"] for r in read_appended(spark, target, TRAN_LOG).collect())
+    assert ids == [1, 2, 3, 4, 5]
+
+
+def test_a_replayed_batch_adds_nothing(spark, scratch):
+    rows = lambda *ids: frame(spark, "tran_log", [_row(i, "2024-01-01 08:00:00") for i in ids])
+    for batch_id, ids in ((0, (1, 2)), (1, (2, 3)), (1, (2, 3)), (2, (1, 3, 4))):
+        new = append_new(rows(*ids), batch_id, scratch, ["tran_log_id"], "started_at")
+        assert sorted(r["tran_log_id"] for r in new.collect()) == [[1, 2], [3], [4]][batch_id]
+    assert read_appended(spark, scratch, TRAN_LOG).count() == 4
 
 
 def test_hourly_windows_count_late_rows_and_close_after_the_lateness(spark, scratch):

@@ -1,9 +1,9 @@
 """An append-only table fed by micro-batches, in which every row stands once.
 
 However late a row arrives, it is added unless the table already has it: each
-batch is compared with the rows of the days that it touches, so no watermark
+batch is compared with the rows of the months that it touches, so no watermark
 decides what may still come and no state grows with the stream. A batch writes a
-slice of its own, split by day. Replayed after a restart, it replaces that slice
+slice of its own, split by month. Replayed after a restart, it replaces that slice
 and is compared only with the batches before it, so it adds nothing twice.
 """
 
@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_DAY, _BATCH = "_day", "batch_id"
+_MONTH, _BATCH = "_month", "batch_id"
 
 
 def _slices(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType([*schema.fields, T.StructField(_BATCH, T.LongType()), T.StructField(_DAY, T.DateType())])
+    full = T.StructType([*schema.fields, T.StructField(_BATCH, T.LongType()), T.StructField(_MONTH, T.DateType())])
     try:
         return spark.read.schema(full).parquet(target)
     except AnalysisException as error:
@@ -40,13 +40,14 @@ def read_appended(spark: SparkSession, target: str, schema: T.StructType) -> Dat
 def append_new(batch: DataFrame, batch_id: int, target: str, keys: Sequence[str], time_column: str) -> DataFrame:
     """Adds the rows of ``batch`` whose ``keys`` are not in the table yet, and returns them as written.
 
-    Copies of a row must agree in ``time_column``, whose day says where to look for them. NULL keys equal each other.
+    Copies of a row must agree in ``time_column``, whose month says where to look for them. NULL keys equal each other.
     """
     spark, schema = batch.sparkSession, batch.schema
-    fresh = batch.withColumn(_DAY, F.to_date(time_column)).dropDuplicates(list(keys))
+    fresh = batch.withColumn(_MONTH, F.trunc(time_column, "month")).dropDuplicates(list(keys))
     earlier = _slices(spark, target, schema).where(F.col(_BATCH) < batch_id)
-    seen = earlier.join(fresh.select(_DAY).distinct(), _DAY, "left_semi").select(*[F.col(k).alias(f"_{k}") for k in keys])
+    seen = earlier.join(fresh.select(_MONTH).distinct(), _MONTH, "left_semi").select(*[F.col(k).alias(f"_{k}") for k in keys])
     same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
     path = os.path.join(target, f"{_BATCH}={batch_id}")
-    fresh.join(seen, same, "left_anti").write.mode("overwrite").partitionBy(_DAY).parquet(path)
+    new = fresh.join(seen, same, "left_anti").hint("rebalance", _MONTH)
+    new.write.mode("overwrite").partitionBy(_MONTH).parquet(path)
     return _slices(spark, target, schema).where(F.col(_BATCH) == batch_id).select(*schema.fieldNames())

@@ -7,7 +7,7 @@ neither loses nor repeats rows.
 
 Rows are logged up to 20 days after they start, and may come later still. The
 log copy, the shipping rows and the order totals take every row whenever it
-comes: each micro-batch is compared with what its days already hold (see
+comes: each micro-batch is compared with what its months already hold (see
 ``appended``), inside the batch, where joins are planned from measured sizes.
 
 Only the hourly counts need a watermark, as an hour is published once and for

@@ -13,7 +13,7 @@ documents agree in a coordinate with exactly that chance:
 
 Documents that agree in a whole band of coordinates are candidates. In every band,
 documents are compared exactly with the smallest id, and linked from a similarity of
-0.8. Those that stay apart are compared with twice as many others in every further
+0.8. Those that stay apart are compared with ``WIDER`` times as many others in every further
 round, until all candidates in a band are linked or compared. So thousands of copies
 cost one comparison each, and no link between candidates is lost.
 """
@@ -36,6 +36,7 @@ LEAST_SIMILARITY = 0.8
 #: Two documents of similarity 0.8 share no band with a chance of 0.00007.
 BANDS, BAND_SIZE = 24, 5
 COORDINATES = BANDS * BAND_SIZE
+WIDER = 16
 _DARTS = COORDINATES * (log(COORDINATES) + 4)
 
 
@@ -178,14 +179,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     links = checkpointed(linked(keys.where("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()))
     groups = components(links)
-    compared, width = 1, 2
+    compared, width = 1, WIDER
     while True:
         open_pairs = checkpointed(_apart(keys, groups, compared, width))
         if open_pairs.isEmpty():
             break
-        links = checkpointed(links.unionByName(linked(open_pairs)))
-        groups = components(links)
-        compared, width = compared + width, width * 2
+        new_links = checkpointed(linked(open_pairs))
+        if not new_links.isEmpty():
+            links = links.unionByName(new_links)
+            groups = components(links)
+        compared, width = compared + width, width * WIDER
     groups = components(links.unionByName(copies.where("a != b")))
     ids = documents.select(F.col("doc_id").cast("long").alias("doc_id"))
     result = ids.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hazmart.llm.tables import checkpointed, read_table
 
-SPACES = " \t\n\x0b\f\r"
+BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 LEAST_WORDS = 20
@@ -42,24 +42,27 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-    words = rows.select("text", "doc_id", F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("words"))
-    windows = words.withColumn("_hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    # Most characters are letters: without them, the other characters are counted on a fraction of the text.
+    rows = rows.withColumns({
+        "_rest": F.regexp_replace("text", r"[\p{L}\p{M}.,;:?]+", ""),
+        "words": F.array_remove(F.split("text", BLANKS), "")})
+    windows = rows.withColumn("_hashes", F.transform("words", lambda w: F.xxhash64(w)))
     # Hashes of two, four and eight words: each step joins two neighbouring windows of the step before.
     for name, before, width in (("_two", "_hashes", 1), ("_four", "_two", 2), ("_windows", "_four", 4)):
         windows = windows.withColumn(name, F.zip_with(*_shifted(before, width), lambda a, b: F.xxhash64(a, b)))
-    lines = F.filter(F.split("text", "\n"), lambda x: F.translate(x, SPACES, "") != "")
+    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    in_rest = lambda pattern: (F.length("_rest") - F.length(F.regexp_replace("_rest", pattern, ""))).cast("long")
     counted = windows.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        lines.alias("_lines"), "_windows",
+        "doc_id", F.size("words").cast("long").alias("n_words"), (F.length("text") - in_rest(BLANKS)).cast("long").alias("word_chars"),
+        in_rest(f"[{SYMBOLS}]+").alias("n_symbols"), lines.alias("_lines"), "_windows",
         F.size(F.filter(F.zip_with(*_shifted("_hashes", 1), lambda a, b: a == b), lambda same: same)).cast("long").alias("n_same_neighbours"),
-        # Characters that ordinary prose has few of, and words of letters alone.
-        F.length(F.regexp_replace("text", r"[\p{L}\p{M}\p{N}\s.,;:?'-]+", "")).cast("long").alias("n_marks"),
-        F.size(F.filter("words", lambda w: w.rlike(r"^[\p{L}\p{M}]+[.,;:?]?$"))).cast("long").alias("n_plain_words"))
+        # Characters that ordinary prose has few of, and words with a character other than letters and stops.
+        F.length(F.regexp_replace("_rest", r"[\p{N}\s'-]+", "")).cast("long").alias("n_marks"),
+        F.size(F.array_remove(F.split("_rest", BLANKS), "")).cast("long").alias("n_odd_words"))
     return _with_repeat_words(counted).select(
         "doc_id", "n_words", "word_chars", "n_symbols",
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.size("_lines").cast("long").alias("n_lines"), "n_repeat_words", "n_same_neighbours", "n_marks", "n_plain_words")
+        F.size("_lines").cast("long").alias("n_lines"), "n_repeat_words", "n_same_neighbours", "n_marks", "n_odd_words")
 
 
 def _shifted(array: str, by: int) -> tuple[Column, Column]:
@@ -74,10 +77,10 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     Only texts with such a window sort theirs: sorted by hash and place, equal windows are neighbours.
     """
     repeats = F.size("_windows") > F.size(F.array_distinct("_windows"))
-    sorted_windows = F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    sorted_windows = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     rows = rows.withColumn("_sorted", F.when(repeats, sorted_windows))
     equal = F.zip_with(*_shifted("_sorted", 1), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
-    places = F.array_sort(F.array_distinct(F.flatten(F.filter(equal, lambda pair: pair.isNotNull()))))
+    places = F.sort_array(F.array_distinct(F.flatten(F.filter(equal, lambda pair: pair.isNotNull()))))
     covered = F.aggregate(
         places, F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")),
         lambda so_far, i: F.struct(
@@ -95,7 +98,7 @@ def votes(statistics: DataFrame) -> DataFrame:
     rules = {
         "symbols": vote(share("n_symbols"), 0.05, 0.1),
         "marks": vote(share("n_marks"), 0.1, 0.2),
-        "plain_words": vote(1 - share("n_plain_words"), 0.2, 0.3),
+        "plain_words": vote(share("n_odd_words"), 0.2, 0.3),
         "word_length": F.when((length < 2) | (length > 20), -1).when((length > 3) & (length < 12), 1).otherwise(0),
         "repeated_words": vote(share("n_repeat_words"), 0.05, 0.15),
         "repeated_lines": vote(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 0.1, 0.2),
@@ -154,8 +157,9 @@ def judge(documents: DataFrame) -> DataFrame:
     """
     voted = checkpointed(votes(text_statistics(documents)))
     columns = [f"vote_{rule}" for rule in RULES]
-    # Texts without a word say nothing about the rules.
-    patterns = checkpointed(voted.where(F.col("n_words") >= LEAST_WORDS).groupBy(*columns).agg(F.count("*").alias("n")))
+    # Short texts say nothing about the rules. Patterns are few, so one task reads them in every round.
+    patterns = voted.where(F.col("n_words") >= LEAST_WORDS).groupBy(*columns).agg(F.count("*").alias("n"))
+    patterns = checkpointed(patterns.repartition(1))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return voted.withColumns({"base_failed": failed, "quality": quality(*estimate(patterns))}).withColumn(
         "kept", ~F.col("base_failed") & (F.col("quality") >= LEAST_QUALITY))

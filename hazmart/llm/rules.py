@@ -120,21 +120,19 @@ def estimate(patterns: DataFrame) -> tuple[float, dict[str, tuple[float, float]]
     ``patterns`` has the votes and ``n``, how many texts vote so. What reaches the
     driver in a round is a handful of numbers for each rule.
     """
+    # Sums of a weight over all texts, over those that a rule calls bad, and over those that it votes on.
+    conditions = ["true"] + [f"vote_{rule} {test}" for rule in RULES for test in ("< 0", "!= 0")]
+    sums = [F.expr(f"coalesce(sum(weight) filter (where {condition}), 0D)") for condition in conditions]
     share, errors = FIRST_SHARE, dict.fromkeys(RULES, FIRST_GUESS)
-    for _ in range(ROUNDS):
-        good = quality(share, errors)
-        weights = (F.col("n") * good, F.col("n") * (1 - good))
-        sums = patterns.agg(
-            F.sum("n").alias("n"), F.sum(weights[0]).alias("good"),
-            *[F.sum(F.when(condition, weight).otherwise(0.0)).alias(f"{rule}_{what}_{kind}")
-              for rule in RULES for kind, weight in enumerate(weights)
-              for what, condition in (("bad", F.col(f"vote_{rule}") < 0), ("all", F.col(f"vote_{rule}") != 0))]).first()
-        if not sums["n"]:
-            break
-        guess = GUESS_WEIGHT * sums["n"] + 1
-        before, share = share, min(max(sums["good"] / sums["n"], 0.001), 0.999)
-        errors = {rule: tuple((sums[f"{rule}_bad_{kind}"] + guess * FIRST_GUESS[kind]) / (sums[f"{rule}_all_{kind}"] + guess)
-                              for kind in (0, 1)) for rule in RULES}
+    everything = patterns.withColumn("weight", F.col("n").cast("double")).agg(*sums).first()
+    n = everything[0]
+    for _ in range(ROUNDS if n else 0):
+        good = patterns.withColumn("weight", F.col("n") * quality(share, errors)).agg(*sums).first()
+        bad = [x - y for x, y in zip(everything, good)]
+        guess = GUESS_WEIGHT * n + 1
+        before, share = share, min(max(good[0] / n, 0.001), 0.999)
+        errors = {rule: tuple((found[2 * i + 1] + guess * FIRST_GUESS[kind]) / (found[2 * i + 2] + guess)
+                              for kind, found in enumerate((good, bad))) for i, rule in enumerate(RULES)}
         if abs(before - share) < 1e-5:
             break
     return share, errors
@@ -142,12 +140,15 @@ def estimate(patterns: DataFrame) -> tuple[float, dict[str, tuple[float, float]]
 
 def quality(share: float, errors: dict[str, tuple[float, float]]) -> Column:
     """Probability that a text with these votes is good."""
+    prior = log(share / (1 - share)) / len(RULES)
+
     def evidence(rule: str) -> Column:
         on_good, on_bad = errors[rule]
-        vote = F.col(f"vote_{rule}")
-        return F.when(vote < 0, log(on_good / on_bad)).when(vote > 0, log((1 - on_good) / (1 - on_bad))).otherwise(0.0)
+        by_vote = (log(on_good / on_bad), 0.0, log((1 - on_good) / (1 - on_bad)))
+        # In an array, the numbers stay out of the generated code, which every round can then use again.
+        return F.get(F.array(*[F.lit(prior + x) for x in by_vote]), F.col(f"vote_{rule}") + 1)
 
-    return 1 / (1 + F.exp(-reduce(add, map(evidence, RULES), F.lit(log(share / (1 - share))))))
+    return 1 / (1 + F.exp(-reduce(add, map(evidence, RULES))))
 
 
 def judge(documents: DataFrame) -> DataFrame:

@@ -8,8 +8,12 @@ calls; the composable DataFrame logic lives in :mod:`hazmart.plans`.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from hazmart.functions.scalars import BIN_WAREHOUSE_IDS, DEFAULT_MONTHS, LIVE_ORDER_TYPES, LIVE_STATUS, PICK_TRAN_TYPE
 from hazmart.plans import (
     approximate,
     audits,
@@ -35,36 +39,64 @@ def _inputs(spark: SparkSession, location: str) -> Inputs:
 
 
 # Reporting tables ----------------------------------------------------------
+#
+# Each function replaces its table under ``target``, a folder or
+# ``catalog:<database>``, and returns it read back. Without a target the table
+# goes to a new folder on the session's shared storage. Tables that a report
+# is built from are read from the target, and published there first if missing.
+
+def _target(spark: SparkSession, target: str | None) -> str:
+    return target or shared_folder(spark, "marts")
+
+
+def _published(spark: SparkSession, target: str, name: str, publish: Callable[[], DataFrame]) -> DataFrame:
+    try:
+        return refresh.read_mart(spark, target, name)
+    except AnalysisException:  # not there yet
+        return publish()
+
 
-def quantity_on_hand(spark: SparkSession, location: str) -> DataFrame:
+def quantity_on_hand(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Quantity and wholesale value of hazardous stock per product, warehouse, owner and price."""
-    return inventory.quantity_on_hand(_inputs(spark, location))
+    rows = inventory.quantity_on_hand(_inputs(spark, location))
+    return refresh.publish_mart(rows, _target(spark, target), "quantity_on_hand")
 
 
-def inventory_by_location(spark: SparkSession, location: str) -> DataFrame:
-    """Hazardous stock rows with hazard profile, repeated once per storage bin."""
-    inputs = _inputs(spark, location)
-    return inventory.inventory_by_location(
-        inventory.quantity_on_hand(inputs), inputs["hazmat_classification"], inventory.storage_locations(inputs))
+def inventory_by_location(spark: SparkSession, location: str, target: str | None = None,
+                          warehouse_ids: Sequence[str] = BIN_WAREHOUSE_IDS) -> DataFrame:
+    """Hazardous stock rows with hazard profile, repeated once per storage bin in ``warehouse_ids``."""
+    inputs, target = _inputs(spark, location), _target(spark, target)
+    stock = _published(spark, target, "quantity_on_hand", lambda: quantity_on_hand(spark, location, target))
+    rows = inventory.inventory_by_location(
+        stock, inputs["hazmat_classification"], inventory.storage_locations(inputs, warehouse_ids))
+    return refresh.publish_mart(rows, target, "inventory_by_location")
 
 
-def shipping_details(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    """Distinct picks of hazardous products for live orders in the trailing 24 months."""
-    return shipping.shipping_details(_inputs(spark, location), as_of)
+def shipping_details(spark: SparkSession, location: str, as_of=None, target: str | None = None,
+                     months: int = DEFAULT_MONTHS, tran_type: str = PICK_TRAN_TYPE,
+                     order_types: Sequence[int] | None = LIVE_ORDER_TYPES) -> DataFrame:
+    """Distinct picks of hazardous products for live orders in the trailing ``months``; ``order_types=None`` keeps all."""
+    rows = shipping.shipping_details(_inputs(spark, location), as_of, months, tran_type, order_types)
+    return refresh.publish_mart(rows, _target(spark, target), "shipping_details")
 
 
-def shipment_report(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    """Shipping rows with numeric store order number, order total and stock hazard attributes."""
-    inputs = _inputs(spark, location)
-    location_rows = inventory.inventory_by_location(
-        inventory.quantity_on_hand(inputs), inputs["hazmat_classification"], inventory.storage_locations(inputs))
-    return shipping.shipment_report(shipping.shipping_details(inputs, as_of), location_rows)
+def shipment_report(spark: SparkSession, location: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Shipping rows with numeric store order number, order total and stock hazard attributes.
+
+    ``as_of`` counts only if ``shipping_details`` is not yet published under ``target``.
+    """
+    target = _target(spark, target)
+    stock = _published(spark, target, "inventory_by_location", lambda: inventory_by_location(spark, location, target))
+    shipped = _published(spark, target, "shipping_details", lambda: shipping_details(spark, location, as_of, target))
+    return refresh.publish_mart(shipping.shipment_report(shipped, stock), target, "shipment_report")
 
 
-def supplier_details(spark: SparkSession, location: str) -> DataFrame:
-    """Live catalog products with each supplier's hazard profile for the SKU."""
+def supplier_details(spark: SparkSession, location: str, target: str | None = None,
+                     status_name: str = LIVE_STATUS) -> DataFrame:
+    """Catalog products of one status (live ones by default) with each supplier's hazard profile for the SKU."""
     inputs = _inputs(spark, location)
-    return catalog.supplier_details(catalog.product_catalog(inputs), inputs["hazmat_classification"])
+    rows = catalog.supplier_details(catalog.product_catalog(inputs), inputs["hazmat_classification"], status_name)
+    return refresh.publish_mart(rows, _target(spark, target), "supplier_details")
 
 
 # Reusable stages -----------------------------------------------------------

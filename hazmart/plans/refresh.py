@@ -41,6 +41,10 @@ MARTS: tuple[str, ...] = (
 # The pick tables cover 24 months and are filtered by month on the dashboard:
 # one folder per month lets readers skip the rest.
 PARTITIONS: dict[str, list[str]] = {"shipping_details": ["month_start"], "shipment_report": ["month_start"]}
+SORTS: dict[str, list[str]] = {
+    "quantity_on_hand": ["warehouse_id", "product_id"], "inventory_by_location": ["warehouse_id", "product_id"],
+    "shipping_details": ["item_number"], "shipment_report": ["item_number"], "supplier_details": ["sku"],
+}
 COLUMNS: dict[str, tuple[str, ...]] = {
     "shipping_details": SHIPPING_COLUMNS, "shipment_report": SHIPMENT_REPORT_COLUMNS,
 }
@@ -51,6 +55,13 @@ def read_mart(spark: SparkSession, target: str, name: str) -> DataFrame:
     columns = COLUMNS.get(name)
     return read_published(spark, target, name, list(columns) if columns else None)
 
+
+def publish_mart(df: DataFrame, target: str, name: str) -> DataFrame:
+    """Replace a reporting table with the rows of ``df``; returns it read back."""
+    publish(df, target, name, PARTITIONS.get(name), SORTS[name])
+    return read_mart(df.sparkSession, target, name)
+
+
 _STATE_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("as_of", T.StringType()),
@@ -99,7 +110,7 @@ def refresh_marts(inputs: Inputs, target: str, as_of=None, months: int = DEFAULT
                   on_published: Callable[[str], None] | None = None) -> DataFrame:
     """Rebuild and publish the five reporting tables; returns their row counts.
 
-    ``as_of`` is resolved once and used by every table. With ``resume`` an
+    ``target`` is a folder. ``as_of`` is resolved once and used by every table. With ``resume`` an
     unfinished refresh of the same run date and inputs is continued instead
     of started over. ``on_published(name)`` is called after each table commits.
     """
@@ -119,7 +130,7 @@ def refresh_marts(inputs: Inputs, target: str, as_of=None, months: int = DEFAULT
     for name in MARTS:
         if name in done:
             continue
-        publish(_build(name, inputs, target, as_of, months), target, name, PARTITIONS.get(name))
+        publish_mart(_build(name, inputs, target, as_of, months), target, name)
         record_commit(spark, target, name, run_id)
         if on_published is not None:
             on_published(name)

@@ -92,16 +92,17 @@ def pick_lines(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS) -> Data
     return matched_picks(picks, inputs).select(*pick_line_projection()).distinct()
 
 
-def hazardous_picks(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+def hazardous_picks(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS, tran_type: str = PICK_TRAN_TYPE) -> DataFrame:
     """Window picks of hazardous products, before matching (semi join first keeps later joins small)."""
     as_of = resolve_as_of(as_of)
-    picks = window_picks(inputs["tran_log"], as_of, months)
+    picks = window_picks(inputs["tran_log"], as_of, months, tran_type)
     return keep_members(picks, inputs["hazmat_classification"], "item_number", "product_id")
 
 
-def shipping_details(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+def shipping_details(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS, tran_type: str = PICK_TRAN_TYPE,
+                     order_types: Sequence[int] | None = LIVE_ORDER_TYPES) -> DataFrame:
     """Distinct picks of hazardous products for live orders in the trailing window."""
-    matched = matched_picks(hazardous_picks(inputs, as_of, months), inputs)
+    matched = matched_picks(hazardous_picks(inputs, as_of, months, tran_type), inputs, order_types)
     return matched.select(*pick_line_projection([F.col("item_number").alias("hazmat_product_id")])).distinct()
 
 

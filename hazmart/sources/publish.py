@@ -1,6 +1,7 @@
 """Publishing reporting tables and reading them back.
 
-A published table is a Parquet folder that each refresh replaces in full.
+A published table is a Parquet folder, or a named table if the target is
+``catalog:<database>``. Each refresh replaces it in full.
 After a table's write has committed, a one-row commit record is written next
 to it (``_commits/table=<name>``). A restarted refresh trusts a table only
 when its commit record names the same run, so a table whose write was
@@ -24,32 +25,46 @@ COMMIT_SCHEMA = T.StructType([
 _COMMIT_LOG_SCHEMA = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("table", T.StringType())])
 
 
+CATALOG = "catalog:"
+
+
 def table_path(target: str, name: str) -> str:
     return os.path.join(target, name)
 
 
-def publish(df: DataFrame, target: str, name: str, partition_by: list[str] | None = None) -> str:
+def publish(df: DataFrame, target: str, name: str, partition_by: list[str] | None = None,
+            sort_by: list[str] | None = None) -> None:
     """Replace the table ``name`` under ``target`` with the rows of ``df``.
 
     An empty result still writes files that carry the schema. With
     ``partition_by`` each value gets its own folder (for example one per
-    month), so readers filtering on it skip the other folders; each task
-    writes one file per value it holds, no shuffle is added. A partitioned
-    table also keeps its full schema in ``_schema`` (an empty file, which
-    readers of the table skip), so it stays readable when it has no rows.
+    month), so readers filtering on it skip the other folders. Rows are first
+    brought together by value, so the number of files follows the amount of
+    data; adaptive execution splits a large value. ``sort_by`` orders the rows
+    of each file, which lets readers skip parts of it. A partitioned folder
+    also keeps its full schema in ``_schema`` (an empty file, which readers
+    of the table skip), so it stays readable when it has no rows.
     """
-    path = table_path(target, name)
-    writer = df.write.mode("overwrite")
+    rows = df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df
+    if sort_by:
+        rows = rows.sortWithinPartitions(*(partition_by or []), *sort_by)
+    writer = rows.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if target.startswith(CATALOG):
+        writer.format("parquet").saveAsTable(f"{target[len(CATALOG):]}.{name}")
+        return
+    path = table_path(target, name)
     writer.parquet(path)
     if partition_by:
         df.limit(0).write.mode("overwrite").parquet(os.path.join(path, "_schema"))
-    return path
 
 
 def read_published(spark: SparkSession, target: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read a table written by :func:`publish`; ``columns`` restores the column order of a partitioned table."""
+    if target.startswith(CATALOG):
+        df = spark.table(f"{target[len(CATALOG):]}.{name}")
+        return df.select(*columns) if columns else df
     path = table_path(target, name)
     try:
         schema = spark.read.parquet(os.path.join(path, "_schema")).schema

@@ -8,7 +8,10 @@ import io
 
 import pytest
 
-from hazmart import jobs
+from hazmart.plans.catalog import product_catalog, supplier_details
+from hazmart.plans.inventory import inventory_by_location, quantity_on_hand, storage_locations
+from hazmart.plans.shipping import shipment_report, shipping_details
+from hazmart.sources.tables import Inputs
 
 AS_OF = dt.date(2025, 6, 15)
 
@@ -24,8 +27,15 @@ def formatted(df) -> str:
 
 
 def _build(spark, name, location):
-    job = getattr(jobs, name)
-    return job(spark, location, as_of=AS_OF) if name in ("shipping_details", "shipment_report") else job(spark, location)
+    """The rows of a reporting table as one plan, before they are published."""
+    inputs = Inputs(spark, location)
+    located = inventory_by_location(quantity_on_hand(inputs), inputs["hazmat_classification"], storage_locations(inputs))
+    shipped = shipping_details(inputs, AS_OF)
+    return {
+        "quantity_on_hand": quantity_on_hand(inputs), "inventory_by_location": located, "shipping_details": shipped,
+        "shipment_report": shipment_report(shipped, located),
+        "supplier_details": supplier_details(product_catalog(inputs), inputs["hazmat_classification"]),
+    }[name]
 
 
 @pytest.mark.parametrize("name", MARTS)
@@ -36,7 +46,7 @@ def test_marts_have_no_cartesian_product_or_python(spark, sf001, name):
 
 
 def test_pick_filters_reach_the_log_scan(spark, sf001):
-    text = formatted(jobs.shipping_details(spark, sf001, as_of=AS_OF))
+    text = formatted(shipping_details(Inputs(spark, sf001), AS_OF))
     scan = [block for block in text.split("\n\n") if "tran_log.parquet" in block][0]
     assert "PushedFilters" in scan and "EqualTo(tran_type,301)" in scan
     assert "GreaterThanOrEqual(started_at" in scan and "LessThanOrEqual(started_at" in scan
@@ -45,6 +55,6 @@ def test_pick_filters_reach_the_log_scan(spark, sf001):
 
 
 def test_positive_stock_filter_reaches_the_inventory_scan(spark, sf001):
-    text = formatted(jobs.quantity_on_hand(spark, sf001))
+    text = formatted(quantity_on_hand(Inputs(spark, sf001)))
     scan = [block for block in text.split("\n\n") if "inventory_quantity.parquet" in block][0]
     assert "GreaterThan(qty_in_warehouse,0)" in scan

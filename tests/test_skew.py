@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from compare import duck_connection, assert_same_rows
 from hazmart import jobs
 from hazmart.plans import statements
+from hazmart.plans.shipping import shipping_details
 from hazmart.sources.schemas import INPUT_SCHEMAS
+from hazmart.sources.tables import Inputs
 
 AS_OF = dt.date(2025, 6, 15)
 
@@ -92,4 +94,4 @@ def _skew_joins(df) -> int:
 
 def test_hot_keys_are_split_across_tasks(spark, skewed, forced_skew_splits):
     # Both the hot product (semi join) and the hot order (order join) are split.
-    assert _skew_joins(jobs.shipping_details(spark, skewed, as_of=AS_OF)) >= 2
+    assert _skew_joins(shipping_details(Inputs(spark, skewed), AS_OF)) >= 2

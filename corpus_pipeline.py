@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazmart.llm import bpe, cotraining, mixing, near_documents, secrets
-from hazmart.llm.tables import read_table
+from hazmart.llm.tables import read_table, with_row_numbers
 from hazmart.sources.storage import shared_folder
 
 
@@ -21,9 +22,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    kept = near_documents.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near-duplicates. Every row is a document of its own, whether its id is null or repeated."""
+    rows = with_row_numbers(docs)
+    groups = near_documents.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return rows.join(groups.where("kept").select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazmart.llm.tables import checkpointed, read_table
+from hazmart.llm.tables import checkpointed, read_table, with_row_numbers
 
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -152,10 +152,11 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
 
 
 def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
-    """``documents`` in the mix: each row as often as its words were taken, to the nearest whole copy. Ids must not repeat."""
-    copies = mix(documents, weights, share).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    taken = documents.join(copies.where("_copies > 0"), F.col("doc_id") == F.col("_id"))
+    """``documents`` in the mix: each row as often as its words were taken, to the nearest whole copy. Ids may repeat or be null."""
+    rows = with_row_numbers(documents)
+    copies = mix(rows.withColumn("doc_id", F.col("_row")), weights, share).where("taken > 0").select(
+        F.col("doc_id").alias("_row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
+    taken = rows.join(copies.where("_copies > 0"), "_row")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*documents.columns)
 
 

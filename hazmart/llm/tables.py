@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazmart.sources.storage import shared_folder
 
@@ -11,6 +12,13 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def with_row_numbers(df: DataFrame) -> DataFrame:
+    """``df`` with a number of its own for every row, ``_row``; written once to a new shared folder, so that every read has the same numbers."""
+    folder = f"{shared_folder(df.sparkSession, 'rows')}/numbered"
+    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's shared checkpoint folder.
 

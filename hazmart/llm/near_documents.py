@@ -171,7 +171,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     keys = checkpointed(keys.join(shared, "band"))
     ids = keys.select("id").distinct()
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
-    texts = checkpointed(texts.groupBy("id").agg(F.min("text").alias("text")))
+    texts = checkpointed(texts.distinct())  # all texts of a repeated id: a pair is linked if any two of them are similar
 
     def linked(pairs: DataFrame) -> DataFrame:
         with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")

@@ -55,6 +55,14 @@ def test_groups_equal_brute_force(spark):
     assert got == {i: (g, g == i) for i, g in expected.items()}
 
 
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    texts = {name: [f"{name}{i}" for i in range(100)] for name in "abc"}
+    near = {name: " ".join([*words[:-1], "changed"]) for name, words in texts.items()}
+    rows = [(1, " ".join(texts["a"])), (1, " ".join(texts["b"])), (1, " ".join(texts["c"])), (2, near["a"]), (3, near["b"]), (4, near["c"]), (5, "other")]
+    got = near_documents.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5}
+
+
 def test_sketches_agree_as_often_as_the_weights_are_similar():
     rng = np.random.default_rng(4)
     elements = mixed(np.arange(60, dtype=np.uint64))

@@ -43,8 +43,8 @@ def _record(kind: str | Column, headers: list[tuple[str, Column]], block: Column
         F.lit("Content-Length: "), F.octet_length(block).cast("string"), F.lit(EOL + EOL), block, F.lit(EOL))
 
 
-def _urn(kind: str, page_id: Column) -> Column:
-    return F.concat(F.lit(f"<urn:page:{kind}:"), page_id.cast("string"), F.lit(">"))
+def _urn(kind: str, name: Column) -> Column:
+    return F.concat(F.lit(f"<urn:page:{kind}:"), name.cast("string"), F.lit(">"))
 
 
 def with_first_copy(pages: DataFrame) -> DataFrame:
@@ -66,24 +66,25 @@ def write_archives(pages: DataFrame, folder: str) -> None:
 
     ``pages`` has ``page_id``, ``url`` and ``html``; null texts count as empty.
     Of equal payloads the one with the smallest id is the response. Line ends
-    inside a url would end its header, so they are percent-encoded.
+    inside a url would end its header, so they are percent-encoded. The records of
+    a page without an id have a random name, and its metadata no page id.
     """
-    rows = with_first_copy(pages)
-    revisit = F.coalesce(F.col("first_id") < F.col("page_id"), F.lit(False))
+    rows = with_first_copy(pages).withColumn("_name", F.coalesce(F.col("page_id").cast("string"), F.uuid()))
+    revisit = F.coalesce(F.col("first_id") < F.col("page_id"), F.col("first_id").isNotNull())
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    page_id = F.col("page_id")
+    name = F.col("_name")
     shared = [("WARC-Target-URI", url)]
-    main_id = F.when(revisit, _urn("revisit", page_id)).otherwise(_urn("response", page_id))
+    main_id = F.when(revisit, _urn("revisit", name)).otherwise(_urn("response", name))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{EOL}Content-Type: text/html; charset=utf-8{EOL}{EOL}"),
                     F.when(revisit, F.lit("")).otherwise(F.col("html")))
     main = _record(
         F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")),
         [*shared, ("WARC-Record-ID", main_id), ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
          ("WARC-Refers-To", F.when(revisit, _urn("response", F.col("first_id"))))], http)
-    request = _record("request", [*shared, ("WARC-Record-ID", _urn("request", page_id)), ("WARC-Concurrent-To", main_id)],
+    request = _record("request", [*shared, ("WARC-Record-ID", _urn("request", name)), ("WARC-Concurrent-To", main_id)],
                       F.concat(F.lit("GET "), url, F.lit(f" HTTP/1.1{EOL}{EOL}")))
-    metadata = _record("metadata", [*shared, ("WARC-Record-ID", _urn("metadata", page_id)), ("WARC-Concurrent-To", main_id)],
-                       F.concat(F.lit("page-id: "), page_id.cast("string"), F.lit(f"{EOL}payload-bytes: "),
+    metadata = _record("metadata", [*shared, ("WARC-Record-ID", _urn("metadata", name)), ("WARC-Concurrent-To", main_id)],
+                       F.concat(F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(EOL)), F.lit("")), F.lit("payload-bytes: "),
                                 F.col("size").cast("string"), F.lit(EOL)))
     records = rows.select(F.concat(request, F.lit(EOL), main, F.lit(EOL), metadata))
     records.write.option("lineSep", EOL).option("compression", "gzip").text(folder)

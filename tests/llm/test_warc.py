@@ -46,6 +46,17 @@ def test_report_over_a_table(spark, scratch):
     assert all(got[i].payload_bytes == len((h or "").encode()) for i, h in HTML.items())
 
 
+def test_pages_without_an_id_are_archived(spark, scratch):
+    rows = [(None, "http://a.example/x", "short"), (None, "http://a.example/y", LONG), (5, "http://a.example/z", LONG), (None, "http://a.example/w", "x" * 200),
+            (None, "http://a.example/v", "x" * 200)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(os.path.join(scratch, "pages.parquet"))
+    got = warc.page_captures(spark, scratch, os.path.join(scratch, "out")).collect()
+    assert {(r.page_id, r.url[-1], r.payload_bytes, r.record_type, r.refers_to) for r in got} == {
+        (None, "x", 5, "response", None), (None, "y", len(LONG), "revisit", 5), (5, "z", len(LONG), "response", None),
+        (None, "w", 200, "response", None), (None, "v", 200, "response", None)}
+    assert len(got) == 5
+
+
 def test_archives_of_others(spark, scratch):
     """One gzip member per record, other header cases, a record that breaks off, and a response nobody refers to."""
     record = b"WARC/1.0\r\nwarc-type: %s\r\nWARC-Record-ID: <%s>\r\n%sContent-Length: %d\r\n\r\n%s\r\n\r\n"

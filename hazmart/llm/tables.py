@@ -30,3 +30,27 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(df.sparkSession, "lineage"))
     return df.checkpoint()
+
+
+#: Keys that hold more than this share of all rows are joined without a shuffle; there can be at most ``MOST_HOT_KEYS``.
+MOST_HOT_KEYS = 20_000
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to a new shared folder and read back; smaller than a checkpoint, and read by column."""
+    path = f"{shared_folder(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def join_by_count(rows: DataFrame, per_key: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Inner join of ``rows`` to a table with one row per key, whose column ``count`` says how many of the rows have the key.
+
+    A key with more than one in ``MOST_HOT_KEYS`` of all rows would fill a task of its own. There are at most
+    ``MOST_HOT_KEYS`` such keys, whatever the size of the tables, so they are broadcast. All other rows are shuffled.
+    """
+    total = per_key.agg(F.sum(count)).first()[0] or 0
+    hot = F.col(count) * MOST_HOT_KEYS > total
+    often = rows.join(F.broadcast(per_key.where(hot)), keys)
+    seldom = rows.join(F.broadcast(per_key.where(hot).select(*keys)), keys, "left_anti")
+    return often.unionByName(seldom.join(per_key.where(~hot), keys))

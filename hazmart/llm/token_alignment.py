@@ -36,38 +36,25 @@ from hazmart.llm.tables import checkpointed, join_by_count, read_table, stored
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters that are encoded together, which bounds memory.
 BATCH_CHARS = 400_000
-#: Words that a process remembers before it starts anew, and the longest of them in characters.
-KNOWN_WORDS, KNOWN_CHARS = 150_000, 100
+#: Characters of the words that a process remembers before it starts anew.
+KNOWN_CHARS = 3_000_000
 #: A last blank stays with its word, as the piece tokenizer gives no token for a blank that it added to nothing.
 _WORD_CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
-#: Number of tokens A and B, groups as text, and the linked ids as ``a << 32 | b``.
-Alignment = tuple[int, int, str, tuple[int, ...]]
-
-
-def align(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes], text: bytes) -> Alignment | None:
-    """The groups and links of the tokens of one text; None if either side's bytes aren't the text."""
-    left, right = [a_bytes[i] for i in a], [b_bytes[i] for i in b]
-    if b"".join(left) != text or b"".join(right) != text:
-        return None
-    groups, links = [], []
-    i = j = first_a = first_b = end_a = end_b = 0
-    while i < len(a):
-        end_a += len(left[i])
-        i += 1
-        while end_b < end_a:
-            end_b += len(right[j])
-            j += 1
-        if end_a == end_b:
-            groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-            links.append(a[i - 1] << 32 | b[j - 1])
-            first_a, first_b = i, j
-    return len(a), len(b), ";".join(groups), tuple(links)
+def gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` with these starts and sizes, one after the other."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 class Aligner:
-    """Aligns texts, each with a space in front, which one tokenizer adds by itself."""
+    """Aligns texts, each with a space in front, which one tokenizer adds by itself.
+
+    What is known of a word: its number of tokens A, of tokens B and of links (``sizes``), its links as
+    ``a << 32 | b``, and its tokens in the order of their groups (``shown``), as places in a list that
+    holds every id with each mark that can follow it.
+    """
 
     def __init__(self, byte_path: str, piece_path: str):
         self.byte_tokenizer = Tokenizer.from_file(byte_path)
@@ -75,34 +62,77 @@ class Aligner:
         self.byte_tokenizer.no_padding()
         self.byte_tokenizer.encode_special_tokens = True  # their strings in a text are plain text
         self.pieces = SentencePieceProcessor(model_file=piece_path)
-        self.a_bytes = token_bytes(self.byte_tokenizer)
-        self.b_bytes = [self._piece_bytes(self.pieces.id_to_piece(i)) for i in range(self.pieces.get_piece_size())]
-        self.known: dict[str, Alignment | None] = {}
+        self.bytes = (token_bytes(self.byte_tokenizer),
+                      [self._piece_bytes(self.pieces.id_to_piece(i)) for i in range(self.pieces.get_piece_size())])
+        self.lengths = [np.array([len(x) for x in table]) for table in self.bytes]
+        self.marked = [f"{i}{mark}" for table, marks in zip(self.bytes, (",|", ",;")) for i in range(len(table)) for mark in marks]
+        self._forget()
 
     @staticmethod
     def _piece_bytes(piece: str) -> bytes:
         code = _BYTE_PIECE.fullmatch(piece)
         return bytes([int(code[1], 16)]) if code else piece.replace("▁", " ").encode()
 
-    def align(self, texts: list[str]) -> list[list[Alignment] | None]:
-        """The alignments of each text's words, in order. None for a text that is empty or that one of the tokenizers changes."""
+    def _forget(self) -> None:
+        self.index: dict[str, int] = {}
+        self.known_chars = 0
+        self.sizes, self.links, self.shown = np.zeros((0, 3), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes and aligns new words, all at once. A word that a tokenizer changes has no tokens."""
+        texts = [word.encode() for word in words]
+        encoded = ([x.ids for x in self.byte_tokenizer.encode_batch_fast(words, add_special_tokens=False)],
+                   self.pieces.encode([word[1:] for word in words], num_threads=1))
+        whole = b"".join(texts)
+        if any(b"".join([table[i] for i in chain.from_iterable(ids)]) != whole for table, ids in zip(self.bytes, encoded)):
+            same = [all(b"".join([table[i] for i in ids[k]]) == text for table, ids in zip(self.bytes, encoded)) for k, text in enumerate(texts)]
+            encoded = tuple([x if ok else [] for x, ok in zip(ids, same)] for ids in encoded)
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in encoded)
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in encoded)
+        end_a, end_b = (np.cumsum(length[ids]) for length, ids in zip(self.lengths, (a, b)))
+        partner = np.searchsorted(end_b, end_a)
+        last_a = np.flatnonzero(end_b[partner] == end_a)  # places where a token of each side ends
+        last_b = partner[last_a]
+        is_last_a, is_last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        is_last_a[last_a] = is_last_b[last_b] = 1
+        group_a, group_b = np.cumsum(is_last_a) - is_last_a, np.cumsum(is_last_b) - is_last_b
+        shown = np.empty(len(a) + len(b), np.int32)
+        shown[np.arange(len(a)) + np.append(0, last_b + 1)[group_a]] = 2 * a + is_last_a
+        shown[np.arange(len(b)) + (last_a + 1)[group_b]] = 2 * (len(self.bytes[0]) + b) + is_last_b
+        links_before = np.append(0, np.cumsum(is_last_a))
+        word_ends = np.cumsum(n_a)
+        sizes = np.stack([n_a, n_b, links_before[word_ends] - links_before[word_ends - n_a]], axis=1)
+        self.index |= zip(words, range(len(self.index), len(self.index) + len(words)))
+        self.known_chars += sum(map(len, words))
+        self.sizes = np.concatenate((self.sizes, sizes))
+        self.links = np.concatenate((self.links, a[last_a] << 32 | b[last_b]))
+        self.shown = np.concatenate((self.shown, shown))
+
+    def align(self, texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, str]]:
+        """For each text its number of tokens A and B, its links, and its groups as text; nothing for one that is empty or changed by a tokenizer."""
         words = [_WORD_CUT.split(" " + text) if text else [] for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list({word for each in words for word in each if word not in self.known})
-        a = self.byte_tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        b = self.pieces.encode([word[1:] for word in new], num_threads=1)
-        found = {word: align(x.ids, y, self.a_bytes, self.b_bytes, word.encode()) for word, x, y in zip(new, a, b)}
-        short = {word: x for word, x in found.items() if len(word) <= KNOWN_CHARS}
-        self.known |= short
-        lookup = self.known if len(short) == len(found) else self.known | found
-        aligned = [[lookup[word] for word in each] for each in words]
-        return [each if each and None not in each else None for each in aligned]
+        if self.known_chars > KNOWN_CHARS:
+            self._forget()
+        new = list(set(chain.from_iterable(words)).difference(self.index))
+        if new:
+            self._learn(new)
+        tokens = self.sizes[:, 0] + self.sizes[:, 1]
+        first_token, first_link = np.cumsum(tokens) - tokens, np.cumsum(self.sizes[:, 2]) - self.sizes[:, 2]
+        for each in words:
+            at = np.fromiter(map(self.index.__getitem__, each), np.int64, len(each))
+            n_a, n_b, n_links = self.sizes[at].T
+            if not n_a.all():
+                at = at[:0]
+                n_a = n_b = n_links = at
+            shown = gathered(self.shown, first_token[at], tokens[at]).tolist()
+            yield (int(n_a.sum()), int(n_b.sum()), gathered(self.links, first_link[at], n_links),
+                   "".join(map(self.marked.__getitem__, shown))[:-1])
 
 
 @cache
 def aligner(byte_path: str, piece_path: str) -> Aligner:
-    """One per Python process, so that words are remembered from batch to batch."""
+    """One per Python process, so that words are remembered from batch to batch. Spark's tasks already use all cores."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Aligner(byte_path, piece_path)
 
 
@@ -114,13 +144,12 @@ def aligned_texts(texts: DataFrame, byte_path: str, piece_path: str) -> DataFram
         for batch in batches:
             for first, part in slices(batch, "text", BATCH_CHARS):
                 rows, pairs, numbers = [], [], []
-                for text, words in zip(part, aligner(byte_path, piece_path).align(part)):
-                    n_a, n_b, groups, links = zip(*words) if words else ((), (), (), ())
-                    each, number = np.unique(np.fromiter(chain.from_iterable(links), np.int64), return_counts=True)
+                for text, (n_a, n_b, links, groups) in zip(part, aligner(byte_path, piece_path).align(part)):
+                    each, number = np.unique(links, return_counts=True)
                     pairs.append(each)
                     numbers.append(number)
-                    digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if words else ""
-                    rows.append((hashlib.sha256(text.encode()).digest(), sum(n_a), sum(n_b), int(number.sum()), digest))
+                    digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+                    rows.append((hashlib.sha256(text.encode()).digest(), n_a, n_b, len(links), digest))
                 ids = np.concatenate(pairs)
                 links = pa.StructArray.from_arrays(
                     [pa.array(x.astype(np.int32)) for x in (ids >> 32, ids & 0xFFFFFFFF, np.concatenate(numbers))], fields=list(link_type))

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 #: Texts are hashed in slices of about this many bytes, which bounds memory; a longer text is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BLANK = np.zeros(256, bool)
@@ -32,16 +32,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
 _LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
-@cache
 def _powers(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base, np.uint64)
     steps[0] = 1
     return np.cumprod(steps)
 
 
+@cache
+def _slice_powers(base: int) -> np.ndarray:
+    return _powers(base, 2 * SLICE_BYTES)
+
+
 def _power(base: int, size: int) -> np.ndarray:
-    """The first powers of ``base``; tables grow by doubling, so few are kept."""
-    return _powers(base, 1 << max(10, (size - 1).bit_length()))[:size]
+    """The first powers of ``base``. Only those that a slice of usual size needs are kept."""
+    return _slice_powers(base)[:size] if size <= 2 * SLICE_BYTES else _powers(base, size)
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

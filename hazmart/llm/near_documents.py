@@ -11,11 +11,9 @@ documents agree in a coordinate with exactly that chance:
   the larger its weights, the sooner. So a sketch costs about as much as a document is long.
 * Every dart belongs to a coordinate, and the earliest of each is kept.
 
-Documents that agree in a whole band of coordinates are candidates. In every band,
-documents are compared exactly with the smallest id, and linked from a similarity of
-0.8. Those that stay apart are compared with ``WIDER`` times as many others in every further
-round, until all candidates in a band are linked or compared. So thousands of copies
-cost one comparison each, and no link between candidates is lost.
+Documents that agree in a whole band of coordinates are candidates. :mod:`hazmart.llm.linking`
+compares them by their sketches first. Those whose sketches agree in ``LEAST_AGREEMENT``
+coordinates are compared on their whole texts, and linked from a similarity of 0.8.
 """
 
 from __future__ import annotations
@@ -25,18 +23,18 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from hazmart.llm.components import components
 from hazmart.llm.hashing import mixed, numbered, shingle_hashes, text_slices, word_hashes
+from hazmart.llm.linking import text_groups
 from hazmart.llm.tables import checkpointed, read_table
 
 LEAST_SIMILARITY = 0.8
 #: Two documents of similarity 0.8 share no band with a chance of 0.00007.
 BANDS, BAND_SIZE = 24, 5
 COORDINATES = BANDS * BAND_SIZE
-WIDER = 16
+#: Two documents of similarity 0.8 agree in fewer coordinates with a chance of 0.00003.
+LEAST_AGREEMENT = 77
 _DARTS = COORDINATES * (log(COORDINATES) + 4)
 
 
@@ -95,7 +93,7 @@ def band_keys(sketches: np.ndarray) -> np.ndarray:
 
 
 def document_bands(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``content`` (a hash of the words, equal for equal wordings) and ``bands``, of documents with a word."""
+    """``doc_id``, ``content`` (a hash of the words, equal for equal wordings), ``sketch`` and ``bands``, of documents with a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,7 +107,8 @@ def document_bands(documents: DataFrame) -> DataFrame:
                 new[1:] = (e[1:] != e[:-1]) | (o[1:] != o[:-1])
                 starts = np.flatnonzero(new)
                 weights = np.diff(np.append(starts, len(e))).astype(np.float64)
-                keys = band_keys(dart_sketches(e[starts], weights, o[starts], len(counts)))
+                sketches = dart_sketches(e[starts], weights, o[starts], len(counts))
+                keys = band_keys(sketches)
                 place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
                 content = np.zeros((2, len(counts)), np.uint64)
                 for row, salt in enumerate((1, 2)):
@@ -119,11 +118,12 @@ def document_bands(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(pa.array(first + own)),
                     pa.array([x.tobytes() for x in content.T[own]], pa.binary()),
+                    pa.array([x.tobytes() for x in sketches[own].astype(np.uint16)], pa.binary()),
                     pa.ListArray.from_arrays(np.arange(0, len(own) * BANDS + 1, BANDS, dtype=np.int32), keys[own].view(np.int64).ravel())],
-                    ["doc_id", "content", "bands"])
+                    ["doc_id", "content", "sketch", "bands"])
 
     return documents.select(documents["doc_id"].cast("long"), "text").mapInArrow(
-        run, "doc_id long, content binary, bands array<long>")
+        run, "doc_id long, content binary, sketch binary, bands array<long>")
 
 
 def similar(pairs: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def similar(pairs: DataFrame) -> DataFrame:
                 keep = []
                 for a, b in zip(elements(part.column("text_a")), elements(part.column("text_b"))):
                     low, high = sorted((len(a), len(b)))
-                    if low < LEAST_SIMILARITY * high:
+                    if not low or low < LEAST_SIMILARITY * high:
                         keep.append(False)
                         continue
                     together = np.sort(np.concatenate((a, b)))
@@ -158,57 +158,11 @@ def similar(pairs: DataFrame) -> DataFrame:
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``component_id`` (smallest id of its group) and ``kept`` (whether it is that one) of every document.
 
-    Documents without a word link with nothing. Rows that repeat a ``doc_id`` count
+    Documents without a word, or with a null id, link with nothing. Rows that repeat a ``doc_id`` count
     as one document if their words agree; else the id belongs to the groups of all of its texts.
     """
-    bands = checkpointed(document_bands(documents))
-    same = bands.groupBy("content").agg(F.min("doc_id").alias("first_id"))
-    copies = bands.select("doc_id", "content").join(same, "content").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    one_each = bands.groupBy("content").agg(F.min(F.struct("doc_id", "bands")).alias("x")).select("x.doc_id", "x.bands")
-    keys = one_each.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band")).distinct()
-    shared = keys.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("band", "least")
-    # Only documents that share a band with another text go on; their texts are kept for all rounds.
-    keys = checkpointed(keys.join(shared, "band"))
-    ids = keys.select("id").distinct()
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
-    texts = checkpointed(texts.distinct())  # all texts of a repeated id: a pair is linked if any two of them are similar
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        return similar(with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-
-    links = checkpointed(linked(keys.where("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()))
-    groups = components(links)
-    compared, width = 1, WIDER
-    while True:
-        open_pairs = checkpointed(_apart(keys, groups, compared, width))
-        if open_pairs.isEmpty():
-            break
-        new_links = checkpointed(linked(open_pairs))
-        if not new_links.isEmpty():
-            links = links.unionByName(new_links)
-            groups = components(links)
-        compared, width = compared + width, width * WIDER
-    groups = components(links.unionByName(copies.where("a != b")))
-    ids = documents.select(F.col("doc_id").cast("long").alias("doc_id"))
-    result = ids.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    component = F.coalesce("component_id", "doc_id")
-    return result.select("doc_id", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
-
-
-def _apart(keys: DataFrame, groups: DataFrame, compared: int, width: int) -> DataFrame:
-    """Pairs of candidates in different groups: each with the next ``width`` documents of its band that were not yet compared with all.
-
-    Bands whose documents are all in one group are done.
-    """
-    grouped = keys.select("id", "band").join(groups, "id", "left").select(
-        "id", "band", F.coalesce("component_id", "id").alias("component"))
-    mixed_bands = grouped.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    rows = grouped.join(mixed_bands, "band")
-    next_ids = rows.withColumn("_n", F.row_number().over(Window.partitionBy("band").orderBy("id"))).where(
-        F.col("_n").between(compared + 1, compared + width))
-    others = next_ids.select("band", F.col("id").alias("b"), F.col("component").alias("component_b"))
-    return rows.join(others, "band").where("id > b and component != component_b").select(F.col("id").alias("a"), "b").distinct()
+    agreement = lambda x, y: (x == y).sum(axis=-1)
+    return text_groups(documents, checkpointed(document_bands(documents)), "uint16", agreement, LEAST_AGREEMENT, similar)
 
 
 def document_groups(spark: SparkSession, location: str) -> DataFrame:

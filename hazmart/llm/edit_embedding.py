@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazmart.llm import near_documents
 from hazmart.llm.hashing import mixed
 from hazmart.llm.linking import text_groups
 
@@ -157,4 +156,4 @@ def near_duplicates(documents: DataFrame, fingerprints: DataFrame) -> DataFrame:
     """
     items = fingerprints.where(F.exists("bits", lambda x: x != 0)).select("doc_id", F.col("text_sha256").alias("content"), F.unhex(as_text("bits")).alias("sketch"), bands("bits").alias("bands"))
     agreement = lambda x, y: BITS - np.bitwise_count(x ^ y).sum(axis=-1, dtype=np.int64)
-    return text_groups(documents, items, "uint64", agreement, LEAST_AGREEMENT, near_documents.similar)
+    return text_groups(documents, items, "uint64", agreement, LEAST_AGREEMENT)

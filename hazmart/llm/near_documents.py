@@ -25,11 +25,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from hazmart.llm.hashing import mixed, numbered, shingle_hashes, text_slices, word_hashes
+from hazmart.llm.hashing import mixed, shingle_hashes, text_slices, word_hashes
 from hazmart.llm.linking import text_groups
 from hazmart.llm.tables import checkpointed, read_table
 
-LEAST_SIMILARITY = 0.8
 #: Two documents of similarity 0.8 share no band with a chance of 0.00007.
 BANDS, BAND_SIZE = 24, 5
 COORDINATES = BANDS * BAND_SIZE
@@ -126,35 +125,6 @@ def document_bands(documents: DataFrame) -> DataFrame:
         run, "doc_id long, content binary, sketch binary, bands array<long>")
 
 
-def similar(pairs: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose texts (``text_a``, ``text_b``) have a similarity of 0.8 or more."""
-
-    def elements(column: pa.Array) -> list[np.ndarray]:
-        sets = []
-        for _, data, offsets in text_slices(column):
-            hashes, sizes = shingle_hashes(*word_hashes(data, offsets)[:2])
-            distinct = numbered(hashes, np.repeat(np.arange(len(sizes)), sizes))
-            sets += np.split(distinct, np.cumsum(sizes)[:-1])
-        return sets
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                keep = []
-                for a, b in zip(elements(part.column("text_a")), elements(part.column("text_b"))):
-                    low, high = sorted((len(a), len(b)))
-                    if not low or low < LEAST_SIMILARITY * high:
-                        keep.append(False)
-                        continue
-                    together = np.sort(np.concatenate((a, b)))
-                    common = int((together[1:] == together[:-1]).sum())
-                    keep.append(common >= LEAST_SIMILARITY * (low + high - common) - 1e-9)
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
-
-
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``component_id`` (smallest id of its group) and ``kept`` (whether it is that one) of every document.
 
@@ -162,7 +132,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     as one document if their words agree; else the id belongs to the groups of all of its texts.
     """
     agreement = lambda x, y: (x == y).sum(axis=-1)
-    return text_groups(documents, checkpointed(document_bands(documents)), "uint16", agreement, LEAST_AGREEMENT, similar)
+    return text_groups(documents, checkpointed(document_bands(documents)), "uint16", agreement, LEAST_AGREEMENT)
 
 
 def document_groups(spark: SparkSession, location: str) -> DataFrame:

@@ -20,16 +20,20 @@ from hazmart.plans import (
     catalog,
     catalog_reports,
     classification,
+    declarations,
     forecast,
     hierarchy,
     imputation,
     ingest,
     inventory,
+    named_tables,
+    pick_tracing,
     refresh,
     shipping,
     shipping_reports,
     stock_reports,
 )
+from hazmart.sources.publish import publish, read_published
 from hazmart.sources.storage import shared_folder
 from hazmart.sources.tables import Inputs
 
@@ -43,17 +47,20 @@ def _inputs(spark: SparkSession, location: str) -> Inputs:
 # Each function replaces its table under ``target``, a folder or
 # ``catalog:<database>``, and returns it read back. Without a target the table
 # goes to a new folder on the session's shared storage. Tables that a report
-# is built from are read from the target, and published there first if missing.
+# is built from are published there first; with ``reuse`` those that the target
+# already holds are taken as they are, whatever run date they were built for.
 
 def _target(spark: SparkSession, target: str | None) -> str:
     return target or shared_folder(spark, "marts")
 
 
-def _published(spark: SparkSession, target: str, name: str, publish: Callable[[], DataFrame]) -> DataFrame:
-    try:
-        return refresh.read_mart(spark, target, name)
-    except AnalysisException:  # not there yet
-        return publish()
+def _published(spark: SparkSession, target: str, name: str, publish: Callable[[], DataFrame], reuse: bool) -> DataFrame:
+    if reuse:
+        try:
+            return refresh.read_mart(spark, target, name)
+        except AnalysisException:  # not there yet
+            pass
+    return publish()
 
 
 def quantity_on_hand(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -63,10 +70,10 @@ def quantity_on_hand(spark: SparkSession, location: str, target: str | None = No
 
 
 def inventory_by_location(spark: SparkSession, location: str, target: str | None = None,
-                          warehouse_ids: Sequence[str] = BIN_WAREHOUSE_IDS) -> DataFrame:
+                          warehouse_ids: Sequence[str] = BIN_WAREHOUSE_IDS, reuse: bool = False) -> DataFrame:
     """Hazardous stock rows with hazard profile, repeated once per storage bin in ``warehouse_ids``."""
     inputs, target = _inputs(spark, location), _target(spark, target)
-    stock = _published(spark, target, "quantity_on_hand", lambda: quantity_on_hand(spark, location, target))
+    stock = _published(spark, target, "quantity_on_hand", lambda: quantity_on_hand(spark, location, target), reuse)
     rows = inventory.inventory_by_location(
         stock, inputs["hazmat_classification"], inventory.storage_locations(inputs, warehouse_ids))
     return refresh.publish_mart(rows, target, "inventory_by_location")
@@ -80,14 +87,11 @@ def shipping_details(spark: SparkSession, location: str, as_of=None, target: str
     return refresh.publish_mart(rows, _target(spark, target), "shipping_details")
 
 
-def shipment_report(spark: SparkSession, location: str, as_of=None, target: str | None = None) -> DataFrame:
-    """Shipping rows with numeric store order number, order total and stock hazard attributes.
-
-    ``as_of`` counts only if ``shipping_details`` is not yet published under ``target``.
-    """
+def shipment_report(spark: SparkSession, location: str, as_of=None, target: str | None = None, reuse: bool = False) -> DataFrame:
+    """Shipping rows with numeric store order number, order total and stock hazard attributes."""
     target = _target(spark, target)
-    stock = _published(spark, target, "inventory_by_location", lambda: inventory_by_location(spark, location, target))
-    shipped = _published(spark, target, "shipping_details", lambda: shipping_details(spark, location, as_of, target))
+    stock = _published(spark, target, "inventory_by_location", lambda: inventory_by_location(spark, location, target), reuse)
+    shipped = _published(spark, target, "shipping_details", lambda: shipping_details(spark, location, as_of, target), reuse)
     return refresh.publish_mart(shipping.shipment_report(shipped, stock), target, "shipment_report")
 
 
@@ -365,6 +369,45 @@ def approx_heavy_products(spark: SparkSession, location: str, as_of=None) -> Dat
     return approximate.approx_heavy_products(_inputs(spark, location), as_of)
 
 
+# Tracing and history -----------------------------------------------------------
+
+def hazard_profile_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of each product's hazard profile, with the period it was valid."""
+    return declarations.hazard_profile_history(_inputs(spark, location)["hazmat_classification"])
+
+
+def picks_as_declared(spark: SparkSession, location: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Each hazardous pick with the hazard class and UN number declared by then, and now."""
+    return declarations.picks_as_declared(_inputs(spark, location), as_of, months)
+
+
+def rejected_picks(spark: SparkSession, location: str, as_of=None, target: str | None = None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Hazardous picks with an unknown bin, order or warehouse, published as a table of their own and read back."""
+    target = _target(spark, target)
+    publish(pick_tracing.rejected_picks(_inputs(spark, location), as_of, months), target, "rejected_picks", sort_by=["warehouse_id", "started_at"])
+    return read_published(spark, target, "rejected_picks")
+
+
+def dangerous_goods_manifest(spark: SparkSession, location: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """One dangerous-goods paper per order: its hazardous products, their declarations and quantities."""
+    return pick_tracing.dangerous_goods_manifest(_inputs(spark, location), as_of, months)
+
+
+def recall_trace(spark: SparkSession, location: str, reason: str = "Safety recall") -> DataFrame:
+    """Bins and orders of hazardous products that were discontinued for ``reason``."""
+    return pick_tracing.recall_trace(_inputs(spark, location), reason)
+
+
+def bin_stock_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Hazardous quantity in storage bins against the stock snapshot."""
+    return stock_reports.bin_stock_reconciliation(_inputs(spark, location))
+
+
+def supplier_declaration_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Per supplier, the share of its live hazardous SKUs that it has declared."""
+    return catalog_reports.supplier_declaration_coverage(_inputs(spark, location))
+
+
 # Models ----------------------------------------------------------------------
 
 def hazard_class_imputation(spark: SparkSession, location: str) -> DataFrame:
@@ -392,3 +435,8 @@ def refresh_marts(spark: SparkSession, location: str, target: str | None = None,
 def refresh_restart(spark: SparkSession, location: str, target: str, as_of=None) -> DataFrame:
     """Finish a stopped refresh at ``target`` with the same inputs and run date."""
     return refresh.refresh_restart(_inputs(spark, location), target, as_of)
+
+
+def publish_named_tables(spark: SparkSession, location: str, database: str, as_of=None, **choices) -> DataFrame:
+    """Rebuild the five reporting tables as named tables of ``database``; ``choices`` as in :mod:`hazmart.plans.named_tables`."""
+    return named_tables.publish_named_tables(_inputs(spark, location), database, as_of, **choices)

@@ -67,3 +67,14 @@ def live_skus_without_profile(inputs: Inputs, status_name: str = LIVE_STATUS) ->
     pairs = live.select("sku", "supplier_id", "supplier_name").distinct()
     declared = supplier_hazard_profile(classification).select("sku", "supplier_id").distinct()
     return pairs.join(declared, ["sku", "supplier_id"], "left_anti").select("sku", "supplier_id", "supplier_name")
+
+
+def supplier_declaration_coverage(inputs: Inputs, status_name: str = LIVE_STATUS) -> DataFrame:
+    """Per supplier, how many of its live hazardous SKUs it has declared. SKUs without a supplier link form a group of their own."""
+    classification = inputs["hazmat_classification"]
+    live = keep_members(product_catalog(inputs).where(F.col("status_name") == status_name), classification, "sku")
+    pairs = live.groupBy("sku", "supplier_id").agg(F.max("supplier_name").alias("supplier_name"))
+    declared = classification.select("sku", "supplier_id", F.lit(1).alias("_declared")).distinct()
+    counted = pairs.join(declared, ["sku", "supplier_id"], "left").groupBy("supplier_id").agg(
+        F.max("supplier_name").alias("supplier_name"), F.count("*").alias("live_skus"), F.count("_declared").alias("declared_skus"))
+    return counted.withColumn("coverage", F.col("declared_skus") / F.col("live_skus"))

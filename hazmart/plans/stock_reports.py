@@ -211,3 +211,22 @@ def stock_by_packing_group(inputs: Inputs) -> DataFrame:
         F.sum("qty_in_warehouse").alias("qty_in_warehouse"),
         F.sum("gross_value").alias("gross_value"),
     )
+
+
+def bin_stock_reconciliation(inputs: Inputs, warehouse_ids=BIN_WAREHOUSE_IDS) -> DataFrame:
+    """Hazardous quantity in storage bins against the stock snapshot, per product and warehouse found on either side.
+
+    Both sides are summed before they meet, so no row is repeated; a missing side counts as 0 in ``difference``.
+    """
+    def reported(table: str) -> DataFrame:
+        rows = inputs[table].where(F.col("warehouse_id").isin(list(warehouse_ids)))
+        return keep_members(rows, inputs["hazmat_classification"], "product_id")
+
+    key = ["product_id", "warehouse_id"]
+    binned = reported("stored_item").distinct().groupBy(*key).agg(
+        F.countDistinct("location_id").alias("bins"), F.sum("stored_qty").alias("binned_qty"))
+    stocked = reported("inventory_quantity").where("qty_in_warehouse > 0").groupBy(*key).agg(F.sum("qty_in_warehouse").alias("stock_qty"))
+    zero = F.lit(0).cast("bigint")
+    return binned.join(stocked, key, "full").select(
+        *key, F.coalesce("bins", zero).alias("bins"), "binned_qty", "stock_qty",
+        (F.coalesce("binned_qty", zero) - F.coalesce("stock_qty", zero)).alias("difference"))

@@ -1,7 +1,10 @@
 """Publishing reporting tables and reading them back.
 
 A published table is a Parquet folder, or a named table if the target is
-``catalog:<database>``. Each refresh replaces it in full.
+``catalog:<database>``. Each refresh replaces it in full: the new rows are written
+to a folder of their own first, and take the table's place when they are complete. So a failed
+write leaves the table as it was. Folders that were replaced stay under ``_replaced`` (of a named
+table, under ``_versions``), for readers that still use them, until the owner of the target removes them.
 After a table's write has committed, a one-row commit record is written next
 to it (``_commits/table=<name>``). A restarted refresh trusts a table only
 when its commit record names the same run, so a table whose write was
@@ -11,6 +14,7 @@ interrupted is always rewritten in full.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +36,8 @@ def table_path(target: str, name: str) -> str:
     return os.path.join(target, name)
 
 
-def publish(df: DataFrame, target: str, name: str, partition_by: list[str] | None = None,
-            sort_by: list[str] | None = None) -> None:
-    """Replace the table ``name`` under ``target`` with the rows of ``df``.
+def write_rows(df: DataFrame, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
+    """Write ``df`` to the new folder ``path``.
 
     An empty result still writes files that carry the schema. With
     ``partition_by`` each value gets its own folder (for example one per
@@ -48,16 +51,62 @@ def publish(df: DataFrame, target: str, name: str, partition_by: list[str] | Non
     rows = df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df
     if sort_by:
         rows = rows.sortWithinPartitions(*(partition_by or []), *sort_by)
-    writer = rows.write.mode("overwrite")
+    (rows.write.partitionBy(*partition_by) if partition_by else rows.write).parquet(path)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        df.limit(0).write.parquet(os.path.join(path, "_schema"))
+
+
+def _move(spark: SparkSession, source: str, to: str) -> bool:
+    """Rename a folder on whatever file system holds it; False if there is none."""
+    path, new = (spark._jvm.org.apache.hadoop.fs.Path(x) for x in (source, to))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return False
+    files.mkdirs(new.getParent())
+    if not files.rename(path, new):
+        raise OSError(f"could not rename {source} to {to}")
+    return True
+
+
+def publish(df: DataFrame, target: str, name: str, partition_by: list[str] | None = None,
+            sort_by: list[str] | None = None) -> None:
+    """Replace the table ``name`` under ``target`` with the rows of ``df``, written as in :func:`write_rows`."""
+    spark, version = df.sparkSession, f"{name}-{uuid.uuid4().hex}"
     if target.startswith(CATALOG):
-        writer.format("parquet").saveAsTable(f"{target[len(CATALOG):]}.{name}")
+        database = target[len(CATALOG):]
+        folder = version_folder(spark, database, name)
+        write_rows(df, folder, None, [*(partition_by or []), *(sort_by or [])])
+        point_table(spark, database, name, folder)
         return
-    path = table_path(target, name)
-    writer.parquet(path)
-    if partition_by:
-        df.limit(0).write.mode("overwrite").parquet(os.path.join(path, "_schema"))
+    staged, path, replaced = os.path.join(target, "_staged", version), table_path(target, name), os.path.join(target, "_replaced", version)
+    write_rows(df, staged, partition_by, sort_by)
+    had_one = _move(spark, path, replaced)
+    try:
+        _move(spark, staged, path)
+    except Exception:
+        if had_one:
+            _move(spark, replaced, path)
+        raise
+
+
+def version_folder(spark: SparkSession, database: str, name: str) -> str:
+    """A new folder for the rows of a named table, beside the tables of its database."""
+    return os.path.join(spark.catalog.getDatabase(database).locationUri, "_versions", f"{name}-{uuid.uuid4().hex}")
+
+
+def point_table(spark: SparkSession, database: str, name: str, folder: str) -> None:
+    """Let the named table read ``folder``, in one change of the catalog.
+
+    A table with other columns, or one that keeps its own files, is renamed instead, and a new one created.
+    """
+    table, schema = f"{database}.{name}", spark.read.parquet(folder).schema
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType == "EXTERNAL" and spark.table(table).schema == schema:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"ALTER TABLE {table} RENAME TO {table}_replaced_{uuid.uuid4().hex[:8]}")
+    spark.catalog.createTable(table, folder, "parquet", schema)
 
 
 def read_published(spark: SparkSession, target: str, name: str, columns: list[str] | None = None) -> DataFrame:

@@ -21,6 +21,8 @@ def normalize(value):
         return round(value, 6)
     if isinstance(value, decimal.Decimal):
         return value.normalize()
+    if isinstance(value, dict):
+        return tuple(normalize(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dt.datetime):

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from hazmart import jobs
@@ -20,7 +21,7 @@ def _rows(df) -> Counter:
 
 def test_report_is_built_from_the_published_tables(spark, sf001, scratch):
     one_month = jobs.shipping_details(spark, sf001, AS_OF, scratch, months=1)
-    report = jobs.shipment_report(spark, sf001, AS_OF, scratch)
+    report = jobs.shipment_report(spark, sf001, AS_OF, scratch, reuse=True)
     assert {"quantity_on_hand", "inventory_by_location", "shipping_details", "shipment_report"} <= set(os.listdir(scratch))
     ids = lambda df: {r[0] for r in df.select("tran_log_id").collect()}
     assert ids(report) == ids(one_month) != set()
@@ -55,3 +56,45 @@ def test_one_file_per_month_and_sorted(spark, scratch):
     assert len(files) == 3
     first = [r[0] for r in spark.read.parquet(f"{scratch}/t/month=1").collect()]
     assert first == sorted(first) and read_published(spark, scratch, "t").count() == 4000
+
+
+def test_a_second_run_follows_its_run_date(spark, sf001, scratch):
+    earlier = jobs.shipment_report(spark, sf001, "2024-01-15", scratch).agg(F.max("started_at")).first()[0]
+    later = jobs.shipment_report(spark, sf001, AS_OF, scratch).agg(F.max("started_at")).first()[0]
+    assert earlier <= dt.datetime(2024, 1, 15) < later
+
+
+def test_a_failed_write_leaves_the_table_whole(spark, scratch):
+    spark.sql(f"CREATE DATABASE kept LOCATION '{scratch}/kept'")
+    rows = spark.range(100).withColumn("month", F.col("id") % 3)
+    broken = rows.withColumn("id", F.when(F.col("id") == 99, F.raise_error("stopped").cast("long")).otherwise(F.col("id") + 1))
+    try:
+        for target in (scratch, "catalog:kept"):
+            publish(rows, target, "t", ["month"], ["id"])
+            with pytest.raises(Exception, match="stopped"):
+                publish(broken, target, "t", ["month"], ["id"])
+            assert _rows(read_published(spark, target, "t", ["id", "month"])) == _rows(rows)
+            publish(rows.limit(5), target, "t", ["month"], ["id"])
+            assert read_published(spark, target, "t").count() == 5
+    finally:
+        spark.sql("DROP DATABASE kept CASCADE")
+
+
+def test_named_tables_change_together(spark, sf001, scratch, monkeypatch):
+    spark.sql(f"CREATE DATABASE marts LOCATION '{scratch}/marts'")
+    spark.range(3).write.saveAsTable("marts.other")
+    spark.range(3).write.saveAsTable("marts.supplier_details")  # an older table with other columns
+    try:
+        counts = {r.mart: r.row_count for r in jobs.publish_named_tables(spark, sf001, "marts", AS_OF).collect()}
+        assert counts == {r.mart: r.row_count for r in jobs.refresh_marts(spark, sf001, f"{scratch}/refresh", AS_OF).collect()}
+        monkeypatch.setattr("hazmart.plans.named_tables.supplier_details", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.publish_named_tables(spark, sf001, "marts", "2024-01-15")
+        assert {name: spark.table(f"marts.{name}").count() for name in counts} == counts and spark.table("marts.other").count() == 3
+        monkeypatch.undo()
+        fewer = jobs.publish_named_tables(spark, sf001, "marts", AS_OF, months=1, status_name="no such status").collect()
+        fewer = {r.mart: (r.row_count, r.column_count) for r in fewer}
+        assert fewer["supplier_details"] == (0, len(jobs.supplier_details(spark, sf001).columns))
+        assert 0 < fewer["shipping_details"][0] < counts["shipping_details"]
+    finally:
+        spark.sql("DROP DATABASE marts CASCADE")

@@ -43,8 +43,11 @@ VOCABULARY = "byte_bpe_50k.json"
 _SAFE_CUT = regex.compile(r"(?<=\S)(?=\s)")
 #: The same for the two commonest blanks, which is faster.
 _WORD_CUT = re.compile(r"(?=[ \n])(?<=\S)")
-#: Words whose ids a process remembers before it starts anew.
-KNOWN_WORDS = 150_000
+#: Characters of the words that a process remembers before it starts anew.
+KNOWN_CHARS = 1_500_000
+
+#: The ids of a word or longer part, the same joined by commas, and the bytes that they stand for.
+Encoded = tuple[list[int], str, bytes]
 
 
 class Codec:
@@ -55,26 +58,37 @@ class Codec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.part_chars = part_chars
-        self.known: dict[str, list[int]] = {}
+        self.bytes = token_bytes(self.tokenizer)
+        self.known: dict[str, Encoded] = {}
+        self.known_chars = 0
         self.shown = [str(i) for i in range(max(self.tokenizer.get_vocab().values(), default=0) + 1)]
         added = self.tokenizer.get_added_tokens_decoder()
         self.special = regex.compile("|".join(regex.escape(x.content) for x in added.values())) if added else None
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of every text. Parts of all texts share the library's batches."""
+        """The ids of every text."""
+        return [list(chain.from_iterable([x[0] for x in words])) for words in self.encode_words(texts)]
+
+    def encode_words(self, texts: list[str]) -> list[list[Encoded]]:
+        """Every text as its encoded words and longer pieces, in order. Parts of all texts share the library's batches."""
         plans = [self._parts(text) for text in texts]
-        parts = [half for plan in plans for piece in plan for half in piece]
-        ids = iter(self._encode_batches(parts))
+        parts = iter(self._encode_batches([half for plan in plans for piece in plan for half in piece]))
         result = []
         for plan in plans:
-            whole: list[int] = []
+            whole: list[Encoded] = []
             for piece in plan:
-                encoded = [next(ids) for _ in piece]
-                whole += encoded[0] if len(piece) == 1 else self._tree(piece, encoded)
+                encoded = [next(parts) for _ in piece]
+                if len(piece) == 1:
+                    whole += encoded[0]
+                else:
+                    whole.append(self._entry(self._tree(piece, [list(chain.from_iterable([x[0] for x in words])) for words in encoded])))
             result.append(whole)
         return result
 
-    def _encode_batches(self, parts: list[str]) -> Iterator[list[int]]:
+    def _entry(self, ids: list[int]) -> Encoded:
+        return ids, ",".join([self.shown[i] for i in ids]), b"".join([self.bytes[i] for i in ids])
+
+    def _encode_batches(self, parts: list[str]) -> Iterator[list[Encoded]]:
         batch, size = [], 0
         for part in parts:
             batch.append(part)
@@ -84,17 +98,18 @@ class Codec:
                 batch, size = [], 0
         yield from self._by_word(batch)
 
-    def _by_word(self, parts: list[str]) -> Iterator[list[int]]:
-        """Ids of each part, put together from words; only new words go through the library."""
+    def _by_word(self, parts: list[str]) -> Iterator[list[Encoded]]:
+        """Each part as its words; only new words go through the library."""
         words = [_WORD_CUT.split(part) for part in parts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        if self.known_chars > KNOWN_CHARS:
+            self.known, self.known_chars = {}, 0
         known = self.known
-        new = list({word for each in words for word in each if word not in known})
+        new = list(set(chain.from_iterable(words)).difference(known))
         for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = encoded.ids
+            known[word] = self._entry(encoded.ids)
+        self.known_chars += sum(map(len, new))
         for each in words:
-            yield list(chain.from_iterable([known[word] for word in each]))
+            yield [known[word] for word in each]
 
     def _parts(self, text: str) -> list[list[str]]:
         """The text as independent pieces, each a list of one string, or of the leaves of its tree."""
@@ -170,7 +185,7 @@ class Codec:
 
     def _text(self, left: list[int], before: int, stop: int, right: list[int], after: int) -> tuple[int, str, int] | None:
         """The window's text, its edges moved out to token boundaries that are also character boundaries."""
-        sizes = token_bytes(self.tokenizer)
+        sizes = self.bytes
         while before > 0 and sizes[left[before]][0] & 0xC0 == 0x80:
             before -= 1
         while after < len(right) and sizes[right[after]][0] & 0xC0 == 0x80:
@@ -180,30 +195,25 @@ class Codec:
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         """The text of each list of ids. Bytes that are no text, which only ids from elsewhere give, become U+FFFD."""
-        table = token_bytes(self.tokenizer)
-        return [b"".join([table[i] for i in x]).decode(errors="replace") for x in ids]
-
-
-_BYTES: dict[int, list[bytes]] = {}
+        return [b"".join([self.bytes[i] for i in x]).decode(errors="replace") for x in ids]
 
 
 def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     """The bytes of every token. Byte-level vocabularies write printable bytes as themselves, others from U+0100 on."""
-    if id(tokenizer) not in _BYTES:
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        byte_of = {chr(b): b for b in shown} | {
-            chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
-        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-        table = [b""] * (max(vocabulary.values()) + 1)
-        for token, at in vocabulary.items():
-            table[at] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
-        _BYTES[id(tokenizer)] = table
-    return _BYTES[id(tokenizer)]
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in shown} | {
+        chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    table = [b""] * (max(vocabulary.values(), default=-1) + 1)
+    for token, at in vocabulary.items():
+        table[at] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
+    return table
 
 
 @cache
 def codec(path: str) -> Codec:
-    """One per Python process: loading a vocabulary takes longer than encoding a page."""
+    """One per Python process: loading a vocabulary takes longer than encoding a page. Spark's tasks already use all cores."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Codec(path)
 
 
@@ -253,13 +263,13 @@ def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch, "text", BATCH_CHARS):
-                own = codec(vocabulary)
-                ids = own.encode(texts)
-                decoded = own.decode(ids)
+                encoded = codec(vocabulary).encode_words(texts)
+                ids = [",".join([x[1] for x in words]) for words in encoded]
+                decoded = [b"".join([x[2] for x in words]).decode(errors="replace") for words in encoded]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").slice(first, len(texts)),
-                    "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
-                    "ids_sha256": [hashlib.sha256(",".join([own.shown[i] for i in x]).encode()).hexdigest() for x in ids],
+                    "n_tokens": pa.array([sum([len(x[0]) for x in words]) for words in encoded], pa.int64()),
+                    "ids_sha256": [hashlib.sha256(x.encode()).hexdigest() for x in ids],
                     "decoded_sha256": [hashlib.sha256(x.encode()).hexdigest() for x in decoded]})
 
     return documents.select(documents["doc_id"].cast("long"), "text").mapInArrow(

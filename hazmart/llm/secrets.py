@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from hazmart.llm.tables import checkpointed, read_table
+from hazmart.llm.tables import checkpointed, read_table, with_row_numbers
 
 KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -201,11 +201,12 @@ def document_secrets(spark: SparkSession, location: str) -> DataFrame:
 def redacted(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``documents`` with every finding replaced by ``mark``, and ``n_chars`` counted anew where the text changed.
 
-    Overlapping findings are replaced together. Documents without findings stay as they are; a repeated id
-    is redacted by all findings of its rows, so rows that share an id must share their text.
+    Overlapping findings are replaced together. Rows without findings stay as they are. Every row is redacted
+    by the findings of its own text, whether its id is null or repeated.
     """
-    found = find_secrets(documents).where(F.size("spans") > 0)
-    spans = found.groupBy(F.col("doc_id").alias("_id")).agg(F.first("spans").alias("_spans"))
+    rows = with_row_numbers(documents)
+    spans = find_secrets(rows.select(F.col("_row").alias("doc_id"), "text")).where(F.size("spans") > 0)
+    spans = spans.select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans"))
     marked = F.aggregate(
         "_spans", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
         lambda so_far, x: F.struct(
@@ -215,6 +216,6 @@ def redacted(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
             F.greatest(so_far["at"], x["end"]).alias("at")),
         lambda last: F.concat(last["done"], F.substring(F.col("text"), last["at"] + 1, F.length("text"))))
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(marked)
-    joined = documents.join(spans, documents["doc_id"] == spans["_id"], "left").withColumn("text", text)
-    size = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
-    return joined.withColumn("n_chars", size).select(*documents.columns)
+    joined = rows.join(spans, "_row", "left").withColumn("_text", text)
+    size = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("_text").cast("long"))
+    return joined.withColumn("n_chars", size).withColumn("text", F.col("_text")).select(*documents.columns)

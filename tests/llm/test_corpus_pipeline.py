@@ -27,3 +27,21 @@ def test_mix_takes_every_row_by_itself(spark):
     count = lambda df: mixing.mixed_documents(df).count()
     assert count(docs) == count(own) > 0
     assert mixing.mixed_documents(docs).where("doc_id is null").count() > 0
+
+
+def test_no_secret_stays_whatever_its_id(spark):
+    # Credentials made up for the test.
+    rows = [(None, "token=abcdef1 a", 15), (None, "b token=abcdef2", 15), (3, "clean", 5), (3, "x token=zzzzzz3 y", 17), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.without_secrets(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(
+        [(None, "[secret] a"), (None, "b [secret]"), (3, "clean"), (3, "x [secret] y"), (3, None)])
+
+
+def test_whole_pipeline(spark, sf001, scratch):
+    tokens = corpus_pipeline.run(spark, sf001)
+    assert tokens.columns == ["doc_id", "ids"] and tokens.count() > 100
+    assert tokens.where("size(ids) = 0").count() == 0
+    for table in ("documents", "labels"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0

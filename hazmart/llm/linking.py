@@ -29,7 +29,7 @@ from hazmart.llm.tables import checkpointed, stored
 
 LEAST_SIMILARITY = 0.8
 #: Documents of a band that are compared with one another at once.
-BLOCK = 256
+BLOCK = 512
 
 #: How many places of two arrays of sketches agree (along the last axis).
 Agreement = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -65,7 +65,8 @@ def link(items: DataFrame, texts: DataFrame, kind: str, agreement: Agreement, le
     keys = items.select("id", F.explode("bands").alias("band")).distinct()
     shared = keys.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("_most")).where("least < _most").select("band", "least")
     keys = checkpointed(keys.join(shared, "band"))
-    sketches = checkpointed(items.select("id", "sketch", "bands").join(keys.select("id").distinct(), "id", "left_semi"))
+    short = F.transform("bands", lambda band: F.shiftright(band, 32).cast("int")).alias("bands")  # enough to tell common bands
+    sketches = checkpointed(items.select("id", "sketch", short).join(keys.select("id").distinct(), "id", "left_semi"))
     first = keys.where("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
     links = checkpointed(_similar_pairs(_alike(first, sketches, kind, agreement, least), texts))
     blocks = _blocks(keys, sketches, components(links))
@@ -136,7 +137,7 @@ def _links_in_blocks(rows: DataFrame, texts: DataFrame, kind: str, agreement: Ag
             a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    schema = "band long, x int, y int, id long, component long, side int, sketch binary, bands array<long>"
+    schema = "band long, x int, y int, id long, component long, side int, sketch binary, bands array<int>"
     grouped = rows.groupBy(*block).agg(F.collect_list(F.struct(*members)).alias("members"))
     some = stored(grouped.select(*block, "members").mapInArrow(partnered, schema), "blocks")
     with_text = some.join(texts.join(some.select("id").distinct(), "id", "left_semi"), "id")
@@ -156,7 +157,7 @@ def _alike_pairs(members: pa.StructArray, band: int, kind: str, agreement: Agree
         i, j = np.nonzero((near >= least) & (ids[part, None] > ids) & (component[part, None] != component)
                           & ((side[part, None] == 2) | (side[part, None] != side)))
         common = bands[start + i] == bands[j]
-        first = bands[start + i, common.argmax(axis=1)] == band
+        first = bands[start + i, common.argmax(axis=1)] == band >> 32
         found.append(np.stack([start + i, j, near[i, j]])[:, first])
     pairs = np.concatenate(found, axis=1)
     return pairs[:, np.lexsort((ids[pairs[1]], ids[pairs[0]], -pairs[2]))]

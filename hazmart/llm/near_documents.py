@@ -32,7 +32,7 @@ from hazmart.llm.tables import checkpointed, read_table
 #: Two documents of similarity 0.8 share no band with a chance of 0.00007.
 BANDS, BAND_SIZE = 24, 5
 COORDINATES = BANDS * BAND_SIZE
-#: Two documents of similarity 0.8 agree in fewer coordinates with a chance of 0.00003.
+#: Coordinates are kept as one byte each, so one in 256 agrees by chance. Two documents of similarity 0.8 agree in fewer coordinates with a chance of 0.00003.
 LEAST_AGREEMENT = 77
 _DARTS = COORDINATES * (log(COORDINATES) + 4)
 
@@ -117,7 +117,7 @@ def document_bands(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(pa.array(first + own)),
                     pa.array([x.tobytes() for x in content.T[own]], pa.binary()),
-                    pa.array([x.tobytes() for x in sketches[own].astype(np.uint16)], pa.binary()),
+                    pa.array([x.tobytes() for x in sketches[own].astype(np.uint8)], pa.binary()),
                     pa.ListArray.from_arrays(np.arange(0, len(own) * BANDS + 1, BANDS, dtype=np.int32), keys[own].view(np.int64).ravel())],
                     ["doc_id", "content", "sketch", "bands"])
 
@@ -132,7 +132,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     as one document if their words agree; else the id belongs to the groups of all of its texts.
     """
     agreement = lambda x, y: (x == y).sum(axis=-1)
-    return text_groups(documents, checkpointed(document_bands(documents)), "uint16", agreement, LEAST_AGREEMENT)
+    return text_groups(documents, checkpointed(document_bands(documents)), "uint8", agreement, LEAST_AGREEMENT)
 
 
 def document_groups(spark: SparkSession, location: str) -> DataFrame:

@@ -72,7 +72,7 @@ def shipping_details_incremental(inputs: Inputs, target: str, as_of=None, logged
         previous = None
         version = 1 if state is None else state["version"] + 1
     else:
-        since_mark = F.col("logged_at") > ntz_literal(state["mark"]) if state["mark"] is not None else F.lit(True)
+        since_mark = F.col("logged_at") >= ntz_literal(state["mark"]) if state["mark"] is not None else F.lit(True)
         newly_in_window = F.col("started_at") > ntz_literal(state["as_of"])
         changed = log.where(since_mark | newly_in_window)
         previous = _read_version(inputs, target, state["version"])

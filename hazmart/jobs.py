@@ -31,6 +31,7 @@ from hazmart.plans import (
     refresh,
     shipping,
     shipping_reports,
+    stock_history,
     stock_reports,
 )
 from hazmart.sources.publish import publish, read_published
@@ -398,6 +399,16 @@ def recall_trace(spark: SparkSession, location: str, reason: str = "Safety recal
     return pick_tracing.recall_trace(_inputs(spark, location), reason)
 
 
+def restated_shipments(spark: SparkSession, location: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """How far each month's hazardous picks changed after they were first published."""
+    return pick_tracing.restated_shipments(_inputs(spark, location), as_of, months)
+
+
+def stock_month_ends(spark: SparkSession, location: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Hazardous stock per warehouse at each month's end, rebuilt from the stock changes."""
+    return stock_history.stock_month_ends(_inputs(spark, location), as_of, months)
+
+
 def bin_stock_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Hazardous quantity in storage bins against the stock snapshot."""
     return stock_reports.bin_stock_reconciliation(_inputs(spark, location))

@@ -60,7 +60,13 @@ def priced_stock(inputs: Inputs) -> DataFrame:
     stock = inputs["inventory_quantity"].where(F.col("qty_in_warehouse") > 0)
     stock = keep_members(stock, inputs["hazmat_classification"], "product_id")
     stock = stock.groupBy("product_id", "warehouse_id", "owner_id").agg(*[F.sum(q).alias(q) for q in QUANTITIES])
+    return with_owner_and_price(stock, inputs).select(
+        "product_id", "sku", "warehouse_id", "warehouse_name", "owner_id", "owner_supplier_id",
+        "supplier_name", "unit_wholesale", *QUANTITIES)
 
+
+def with_owner_and_price(stock: DataFrame, inputs: Inputs) -> DataFrame:
+    """``stock`` with the SKU, warehouse name, owning supplier and price of each row; unknown SKUs and warehouses drop out."""
     owners = (inputs.lookup("supplier_master")
               .where(F.col("owner_id").isNotNull())
               .select("owner_id", F.col("supplier_id").alias("owner_supplier_id"), "supplier_name"))
@@ -71,13 +77,11 @@ def priced_stock(inputs: Inputs) -> DataFrame:
     prices = inputs["supplier_price"].select(
         "product_id", F.col("supplier_id").alias("owner_supplier_id"), "unit_wholesale")
 
-    joined = (stock
-              .join(sites, "warehouse_id", "inner")
-              .join(owners, "owner_id", "left")
-              .join(skus, "product_id", "inner")
-              .join(prices, ["product_id", "owner_supplier_id"], "left"))
-    return joined.select("product_id", "sku", "warehouse_id", "warehouse_name", "owner_id", "owner_supplier_id",
-                         "supplier_name", "unit_wholesale", *QUANTITIES)
+    return (stock
+            .join(sites, "warehouse_id", "inner")
+            .join(owners, "owner_id", "left")
+            .join(skus, "product_id", "inner")
+            .join(prices, ["product_id", "owner_supplier_id"], "left"))
 
 
 def stock_rollup(inputs: Inputs) -> DataFrame:
@@ -85,7 +89,11 @@ def stock_rollup(inputs: Inputs) -> DataFrame:
 
     Nets are differences of sums, so an all-NULL adjustment sum makes them NULL.
     """
-    sums = priced_stock(inputs).groupBy(*STOCK_KEY).agg(*[F.sum(q).alias(q) for q in QUANTITIES])
+    return with_nets(priced_stock(inputs).groupBy(*STOCK_KEY).agg(*[F.sum(q).alias(q) for q in QUANTITIES]))
+
+
+def with_nets(sums: DataFrame) -> DataFrame:
+    """The stock key, its six quantity sums, and the quantities net of adjustments and cycle counts."""
     actual = F.col("qty_in_warehouse") - F.col("qty_unprocessed_adjustments")
     return sums.select(*STOCK_KEY, *QUANTITIES, actual.alias("qty_actual"),
                        (actual - F.col("qty_unprocessed_cycle_count")).alias("qty_actual_less_cycle"))
@@ -100,7 +108,11 @@ def stocked_product_attributes(location_rows: DataFrame) -> DataFrame:
 
 def quantity_on_hand(inputs: Inputs) -> DataFrame:
     """Quantity and wholesale value per product, SKU, warehouse, price and owning supplier."""
-    sums = stock_rollup(inputs)
+    return with_values(stock_rollup(inputs))
+
+
+def with_values(sums: DataFrame) -> DataFrame:
+    """The published quantity table from its sums and nets: wholesale values added."""
     actual = F.col("qty_actual")
     actual_less_cycle = F.col("qty_actual_less_cycle")
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazmart.functions.scalars import DEFAULT_MONTHS, LIVE_ORDER_TYPES, PICK_TRAN_TYPE
+from hazmart.functions.scalars import DEFAULT_MONTHS, LIVE_ORDER_TYPES, PICK_TRAN_TYPE, resolve_as_of
 from hazmart.operators.relational import join_per_key, keep_members
-from hazmart.plans.shipping import hazardous_picks, shipping_details
+from hazmart.plans.shipping import hazardous_picks, shipping_details, shipping_with_warehouse
 from hazmart.sources.tables import Inputs
 
 REJECTED_COLUMNS: tuple[str, ...] = (
@@ -77,3 +77,22 @@ def recall_trace(inputs: Inputs, reason: str = "Safety recall") -> DataFrame:
     bins = bins.select("*", F.lit(None).cast("timestamp_ntz").alias("last_picked_at"), no_orders)
     both = bins.select(F.lit("bin").alias("place"), *columns).unionByName(orders.select(F.lit("order").alias("place"), *columns))
     return both.select("product_id", "place", *columns[1:])
+
+
+def restated_shipments(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Each month's hazardous picks per warehouse as first published, and as known now.
+
+    A month is published at its end, with the picks that had arrived by then; those of months not yet published are left
+    out. Picks and deliveries meet by log id, which no key repeats often, and are summed before the last shuffle.
+    """
+    as_of = resolve_as_of(as_of)
+    published_at = F.add_months("month_start", 1)
+    picks = shipping_with_warehouse(inputs, as_of, months).where(published_at <= F.lit(as_of))
+    picks = picks.select("tran_log_id", "warehouse_id", "month_start", "tran_qty").dropDuplicates(["tran_log_id"])
+    arrivals = inputs["log_delivery"].groupBy("tran_log_id").agg(F.min("arrived_at").alias("arrived_at"))
+    in_time = F.col("arrived_at") < published_at.cast("timestamp_ntz")
+    qty, none = F.coalesce("tran_qty", F.lit(0)), F.lit(0).cast("bigint")
+    return picks.join(arrivals, "tran_log_id", "left").groupBy("warehouse_id", "month_start").agg(
+        F.count_if(in_time).alias("picks_published"), F.count(F.lit(1)).alias("picks_now"),
+        F.coalesce(F.sum(F.when(in_time, qty)), none).alias("qty_published"), F.sum(qty).alias("qty_now"),
+        F.max("arrived_at").alias("last_arrived_at"))

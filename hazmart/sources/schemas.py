@@ -140,6 +140,28 @@ CODE_LOOKUP = _struct(
     ("label", _S),
 )
 
+STOCK_CHANGE = _struct(
+    ("change_id", _L),
+    ("stock_id", _L),
+    ("change_type", _S),
+    ("changed_at", _TS),
+    *[(f.name, f.dataType) for f in INVENTORY_QUANTITY.fields],
+)
+
+LOG_DELIVERY = _struct(
+    ("tran_log_id", _L),
+    ("batch_id", _L),
+    ("arrived_at", _TS),
+)
+
+SAFETY_SHEET = _struct(
+    ("sheet_id", _L),
+    ("product_id", _L),
+    ("language", _S),
+    ("sheet_text", _S),
+    ("revised_at", _TS),
+)
+
 # Input tables in the order they are reported by the ingest check.
 INPUT_SCHEMAS: dict[str, T.StructType] = {
     "hazmat_classification": HAZMAT_CLASSIFICATION,
@@ -156,6 +178,13 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "code_lookup": CODE_LOOKUP,
 }
 
+# All tables that can be read: the inputs of a refresh, and histories and texts that single reports use.
+TABLE_SCHEMAS: dict[str, T.StructType] = INPUT_SCHEMAS | {
+    "stock_change": STOCK_CHANGE,
+    "log_delivery": LOG_DELIVERY,
+    "safety_sheet": SAFETY_SHEET,
+}
+
 # Small lookup tables: their size does not grow with the business, so
 # they may be broadcast once a row-count check has confirmed the bound. The
 # bounds keep each broadcast table below a few tens of megabytes.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazmart.sources.schemas import INPUT_SCHEMAS, LOOKUP_TABLE_ROW_BOUND
+from hazmart.sources.schemas import INPUT_SCHEMAS, LOOKUP_TABLE_ROW_BOUND, TABLE_SCHEMAS
 
 
 class SchemaMismatchError(ValueError):
@@ -46,7 +46,7 @@ def schema_problems(actual: T.StructType, declared: T.StructType) -> list[str]:
 
 def conform(df: DataFrame, table: str, declared: T.StructType | None = None) -> DataFrame:
     """Check ``df`` against the declared schema of ``table`` and project the declared columns."""
-    declared = declared or INPUT_SCHEMAS[table]
+    declared = declared or TABLE_SCHEMAS[table]
     problems = schema_problems(df.schema, declared)
     if problems:
         raise SchemaMismatchError(table, problems)
@@ -78,7 +78,7 @@ class Inputs(Mapping):
             self._frames[name] = conform(df, name)
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in INPUT_SCHEMAS:
+        if table not in TABLE_SCHEMAS:
             raise KeyError(table)
         if table not in self._frames:
             if self.location is None:

@@ -9,17 +9,17 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from hazmart.sources.schemas import INPUT_SCHEMAS
+from hazmart.sources.schemas import TABLE_SCHEMAS
 from hazmart.sources.tables import Inputs
 
 
 def frame(spark, table: str, rows: list[dict]):
-    schema = INPUT_SCHEMAS[table]
+    schema = TABLE_SCHEMAS[table]
     return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
 
 
 def make_inputs(spark, **tables: list[dict]) -> Inputs:
-    return Inputs(spark, None, {t: frame(spark, t, tables.get(t, [])) for t in INPUT_SCHEMAS})
+    return Inputs(spark, None, {t: frame(spark, t, tables.get(t, [])) for t in TABLE_SCHEMAS})
 
 
 def money(x) -> Decimal:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-from hazmart.sources.schemas import INPUT_SCHEMAS
+from hazmart.sources.schemas import TABLE_SCHEMAS
 
 
 def normalize(value):
@@ -57,6 +57,6 @@ def assert_same_rows(df, con, sql: str, columns: list[str] | None = None) -> int
 def duck_connection(location: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in INPUT_SCHEMAS:
+    for table in TABLE_SCHEMAS:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{location}/{table}.parquet')")
     return con

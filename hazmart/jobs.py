@@ -29,6 +29,7 @@ from hazmart.plans import (
     named_tables,
     pick_tracing,
     refresh,
+    safety_sheets,
     shipping,
     shipping_reports,
     stock_history,
@@ -426,6 +427,11 @@ def hazard_class_imputation(spark: SparkSession, location: str) -> DataFrame:
     return imputation.hazard_class_imputation(_inputs(spark, location))
 
 
+def hazard_class_from_sheets(spark: SparkSession, location: str) -> DataFrame:
+    """Suggested hazard class of products without a declared one, from the wording of their safety sheets."""
+    return safety_sheets.hazard_class_from_sheets(_inputs(spark, location))
+
+
 def pick_volume_forecast(spark: SparkSession, location: str, as_of=None, horizon: int = 3) -> DataFrame:
     """Forecast of the next months' hazardous pick quantity per warehouse."""
     return forecast.pick_volume_forecast(_inputs(spark, location), as_of, horizon=horizon)

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from builders import make_inputs, stock_world
+from builders import declaration, make_inputs, stock_world, ts
 from compare import spark_rows
 from hazmart.plans import incremental, refresh
 from hazmart.plans.shipping import shipping_details
@@ -92,3 +92,35 @@ def test_incremental_runs_end_equal_to_a_full_build_even_after_a_stop(spark, sf0
     expected = shipping_details(inputs.with_table("tran_log", log), AS_OF)
     assert spark_rows(final) == spark_rows(expected)
     assert spark_rows(incremental.current_table(inputs, target)) == spark_rows(expected)
+
+
+def test_incremental_run_applies_orders_bins_and_declarations_that_came_late(spark, scratch):
+    def pick(i, month, **values):
+        at = ts(f"2025-{month:02d}-03 10:00:00")
+        return {"tran_log_id": i, "started_at": at, "logged_at": at, "tran_type": "301", "warehouse_id": "02", "location_id": "A",
+                "control_number": "O1", "item_number": 7, "tran_qty": 2} | values
+
+    order = {"order_id": 1, "order_number": "O1", "type_id": 38}
+    before = {"tran_log": [pick(1, 1), pick(2, 2, control_number="O2"), pick(3, 3, location_id="B"), pick(4, 4, item_number=8), pick(5, 5)],
+              "warehouse_order": [order], "bin_location": [{"warehouse_id": "02", "location_id": "A"}],
+              "warehouse_site": [{"warehouse_id": "02", "city": "Shelbyville"}], "hazmat_classification": [declaration()]}
+    steps = [
+        ({}, {1, 5}),
+        ({"warehouse_order": [order, order | {"order_id": 2, "order_number": "O2"}]}, {1, 2, 5}),
+        ({"bin_location": [{"warehouse_id": "02", "location_id": b, "hu_indicator": "H" if b == "B" else None} for b in "AB"]}, {1, 2, 3, 5}),
+        ({"hazmat_classification": [declaration(), declaration(), declaration(product_id=8)]}, {1, 2, 3, 4, 5}),
+        # Logged at the very time of the last mark.
+        ({"tran_log": [*before["tran_log"], pick(6, 5)]}, {1, 2, 3, 4, 5, 6}),
+        # The order of most picks is no longer a live one.
+        ({"warehouse_order": [order | {"type_id": 1}, order | {"order_id": 2, "order_number": "O2"}]}, {2}),
+    ]
+    versions = []
+    for changes, expected in steps:
+        before |= changes
+        inputs = make_inputs(spark, **before)
+        kept = incremental.shipping_details_incremental(inputs, scratch, AS_OF)
+        assert {r["tran_log_id"] for r in kept.collect()} == expected
+        assert spark_rows(kept) == spark_rows(shipping_details(inputs, AS_OF))
+        versions.append(dict(incremental._state(inputs, scratch)["held_in"]))
+    # Months without a change keep the files that an earlier version wrote.
+    assert [versions[3][dt.date(2025, month, 1)] for month in (1, 2, 3, 4)] == [1, 2, 3, 4]

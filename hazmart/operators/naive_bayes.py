@@ -39,7 +39,8 @@ def suggest(rows: DataFrame, keys: Sequence[str], features: str, model: tuple[Da
     """Per row key: the most likely label and its posterior probability among the candidates.
 
     Candidates are the labels seen with at least one of the row's features;
-    a row sharing no feature with the training data gets no suggestion.
+    a row sharing no feature with the training data gets no suggestion. Of
+    equally likely labels, the last in order is suggested.
     """
     pairs, totals, vocabulary = model
     label_rows = totals.collect()
@@ -60,7 +61,7 @@ def suggest(rows: DataFrame, keys: Sequence[str], features: str, model: tuple[Da
               .join(F.broadcast(constants), "label", "inner")
               .withColumn("score", F.col("log_prior") + F.col("n_features") * F.col("log_unseen") + F.col("seen")))
     best = scored.groupBy(*keys).agg(
-        F.max_by("label", "score").alias("suggestion"),
+        F.max_by("label", F.struct("score", "label")).alias("suggestion"),
         F.max("score").alias("_best"),
         F.collect_list("score").alias("_scores"))
     total = F.aggregate("_scores", F.lit(0.0), lambda acc, s: acc + F.exp(s - F.col("_best")))

@@ -9,7 +9,6 @@ group into one task.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window

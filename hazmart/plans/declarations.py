@@ -40,7 +40,7 @@ def picks_as_declared(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS)
     ``status`` is ``undeclared`` if nothing was declared by then, ``changed`` if class or UN number are
     different now, and else ``same``. A version of a product is repeated for each month of the window
     that it touches, and a pick meets those of its own month. So the picks of one product, however many, are spread
-    over the months, and none of them is sorted.
+    over the months. The repeated versions are many more rows than Spark expects of them, so they are never broadcast.
     """
     as_of = resolve_as_of(as_of)
     picks = shipping_details(inputs, as_of, months).select("tran_log_id", "item_number", "started_at", "month_start").distinct()
@@ -65,6 +65,6 @@ def picks_as_declared(inputs: Inputs, as_of=None, months: int = DEFAULT_MONTHS)
     status = F.when(~F.col("known"), "undeclared").when(same, "same").otherwise("changed")
     in_force = (F.coalesce(F.col("valid_from") <= F.col("started_at"), F.lit(True))
                 & F.coalesce(F.col("started_at") < F.col("valid_to"), F.lit(True)))
-    return picks.join(monthly, ["item_number", "month_start"]).where(in_force).select(
+    return picks.join(monthly.hint("merge"), ["item_number", "month_start"]).where(in_force).select(
         "tran_log_id", "item_number", "started_at", "first_declared_at", "hazard_class_then", "un_number_then",
         "hazard_class_now", "un_number_now", status.alias("status"))

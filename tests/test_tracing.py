@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from builders import declaration, make_inputs, ts
 from hazmart.plans import catalog_reports, classification, declarations, pick_tracing, stock_reports
@@ -113,3 +114,10 @@ def test_coverage_counts_each_sku_once(spark):
                          supplier_master=[{"supplier_id": 5, "supplier_name": "Acme "}])
     found = {r["supplier_id"]: tuple(r.values())[1:] for r in rows_of(catalog_reports.supplier_declaration_coverage(inputs))}
     assert found == {5: ("Acme ", 2, 1, 0.5), None: (None, 1, 0, 0.0)}
+
+
+def test_versions_repeated_by_month_are_not_broadcast(spark):
+    declared = [declaration()]
+    result = declarations.picks_as_declared(world(spark, [pick(1)], declared), AS_OF)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[item_number#\d+L, month_start#\d+\]", plan)

@@ -5,8 +5,8 @@ it are context, and only its own text is trained on. Examples of one
 conversation share their beginning, so writing each one out in full would take
 space that grows with the square of the conversation's length. Instead the
 conversation is formatted once, one row per turn, and an example is a prefix of
-that text with a loss span. :func:`example_texts` writes examples out in full
-for trainers that need them so.
+that text with a loss span. :func:`example_texts` writes examples out in full,
+one after another, for trainers.
 
 A turn reads ``### role:\ntext</turn>\n``. Inside roles and texts the marks are
 escaped with backslashes, so no text can open or close a turn, and
@@ -74,27 +74,45 @@ def in_reading_order(formatted: DataFrame) -> DataFrame:
     return formatted.select(*TURN_COLUMNS).sortWithinPartitions("conv_id", "position")
 
 
-def example_texts(formatted: DataFrame) -> DataFrame:
-    """Every example in full: ``conv_id``, ``example``, ``text`` and the loss span within it.
+#: Written texts leave a task in batches of about this many characters.
+BATCH_CHARS = 1_000_000
+WRITTEN_SCHEMA = "conv_id long, example long, text string, loss_start long, loss_end long"
+
+
+def written_texts(formatted: DataFrame) -> DataFrame:
+    """Every example in full, in order, and after them the turns that no reply follows, in a row without ``example``.
 
-    Holds one conversation's text at a time and hands examples on one by one.
+    Holds one conversation's text at a time and hands examples on as they are written.
     """
+    names = [field.split()[0] for field in WRITTEN_SCHEMA.split(", ")]
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts = None, []
+        current, context, later, done, chars = None, "", [], [], 0
         for batch in batches:
             for row in batch.to_pylist():
-                if row["conv_id"] != current or row["position"] == 1:
-                    current, parts = row["conv_id"], []
-                parts.append(row["text"])
+                if row["position"] == 1:
+                    if later:
+                        done.append((current, None, "".join(later), None, None))
+                    current, context, later = row["conv_id"], "", []
+                later.append(row["text"])
                 if row["example"] is not None:
-                    parts = ["".join(parts)]
-                    yield pa.RecordBatch.from_pydict({
-                        "conv_id": [current], "example": [row["example"]], "text": parts,
-                        "loss_start": [row["loss_start"]], "loss_end": [row["loss_end"]]})
+                    context, later = context + "".join(later), []
+                    done.append((current, row["example"], context, row["loss_start"], row["loss_end"]))
+                    chars += len(context)
+                if chars >= BATCH_CHARS:
+                    yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*done)))))
+                    done, chars = [], 0
+        if later:
+            done.append((current, None, "".join(later), None, None))
+        if done:
+            yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*done)))))
 
-    return in_reading_order(formatted).mapInArrow(
-        expand, "conv_id long, example long, text string, loss_start long, loss_end long")
+    return in_reading_order(formatted).mapInArrow(expand, WRITTEN_SCHEMA)
+
+
+def example_texts(formatted: DataFrame) -> DataFrame:
+    """Every example in full: ``conv_id``, ``example``, ``text`` and the loss span within it."""
+    return written_texts(formatted).where("example is not null")
 
 
 def turn_parts(text: str) -> tuple[str, str]:
@@ -107,47 +125,43 @@ class _Readback:
     """Running digests of one conversation."""
 
     def __init__(self, conv_id: int | None):
-        self.conv_id, self.turns, self.loss_chars, self.examples, self.chars, self.rest = conv_id, 0, 0, 0, 0, 0
+        self.conv_id, self.turns, self.loss_chars, self.examples, self.chars, self.context = conv_id, 0, 0, 0, 0, ""
         self.turns_hash, self.loss_hash = hashlib.sha256(), hashlib.sha256()
 
     def add(self, row: dict) -> None:
-        text = row["text"]
-        role, said = turn_parts(text)
-        self.turns += 1
-        self.turns_hash.update(f"{role}\n{said}\n".encode())
-        self.rest += len(text)
+        text = new = row["text"]
         if row["example"] is not None:
-            trained = unescaped(text[row["loss_start"] - row["start"]:row["loss_end"] - row["start"]])
+            if not text.startswith(self.context):
+                raise ValueError(f"example {row['example']} of conversation {self.conv_id} lacks earlier turns")
+            new, self.context = text[len(self.context):], text
+            trained = unescaped(text[row["loss_start"]:row["loss_end"]])
             self.loss_chars += len(trained)
             self.loss_hash.update(trained.encode())
             self.examples += 1
-            self.chars += row["start"] + len(text)
-            self.rest = 0
+        for turn in new.split(TURN_END)[:-1]:
+            role, said = turn_parts(turn + TURN_END)
+            self.turns += 1
+            self.turns_hash.update(f"{role}\n{said}\n".encode())
+        self.chars += len(text)
 
     def result(self) -> tuple:
         return (self.conv_id, self.turns, self.turns_hash.hexdigest(), self.loss_chars, self.loss_hash.hexdigest(),
-                self.chars + self.rest, self.examples)
+                self.chars, self.examples)
 
 
 DIGEST_SCHEMA = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
                  "formatted_chars long, n_examples long")
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Formats ``turns`` and reads the result back: one row per conversation.
-
-    ``turns_sha256`` covers role, line feed, text, line feed of every turn;
-    ``loss_sha256`` and ``loss_chars`` cover the text under the loss spans.
-    ``formatted_chars`` adds up the examples at full length, and the turns after
-    the last reply, which no example uses, once.
-    """
+def read_back(written: DataFrame) -> DataFrame:
+    """One row per conversation of :func:`written_texts`, with digests of the turns and of the trained text found there."""
     names = [field.split()[0] for field in DIGEST_SCHEMA.split(", ")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state, done = None, []
         for batch in batches:
             for row in batch.to_pylist():
-                if state is None or row["position"] == 1:
+                if state is None or row["conv_id"] != state.conv_id:
                     if state is not None:
                         done.append(state.result())
                     state = _Readback(row["conv_id"])
@@ -158,4 +172,15 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         if state is not None:
             yield pa.RecordBatch.from_pydict(dict(zip(names, ([x] for x in state.result()))))
 
-    return in_reading_order(format_conversations(turns)).mapInArrow(read, DIGEST_SCHEMA)
+    return written.mapInArrow(read, DIGEST_SCHEMA)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Formats ``turns``, writes every example in full and reads the texts back: one row per conversation.
+
+    ``turns_sha256`` covers role, line feed, text, line feed of every turn;
+    ``loss_sha256`` and ``loss_chars`` cover the text under the loss spans.
+    ``formatted_chars`` adds up the examples at full length, and the turns after
+    the last reply, which no example uses, once.
+    """
+    return read_back(written_texts(format_conversations(turns)))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from hazmart.llm import chat
 
 # Made-up turns that imitate the template's own marks.
@@ -50,6 +52,18 @@ def test_each_reply_has_all_earlier_turns_as_context(spark):
         assert chat.unescaped(example.text[example.loss_start:example.loss_end]) == said[at][1]
 
 
+def test_digests_tell_what_the_written_examples_hold(spark):
+    _, turns = conversations(spark)
+    written = chat.written_texts(chat.format_conversations(turns))
+    sizes = {}
+    for r in written.collect():
+        sizes[r.conv_id] = sizes.get(r.conv_id, 0) + len(r.text)
+    assert {r.conv_id: r.formatted_chars for r in chat.read_back(written).collect()} == sizes
+    whole = {r.conv_id: r.turns_sha256 for r in chat.read_back(written).collect()}
+    damaged = written.withColumn("text", F.replace("text", F.lit("only a"), F.lit("only b")))  # made-up damage
+    assert {r.conv_id for r in chat.read_back(damaged).collect() if r.turns_sha256 != whole[r.conv_id]} == {2}
+
+
 def test_no_text_forges_a_turn(spark):
     _, turns = conversations(spark)
     for row in chat.format_conversations(turns).collect():

@@ -1,26 +1,23 @@
 """The quantity table kept from a stream of stock changes.
 
-The newest change of every stock record is stream state, keyed by record. When a batch
-brings a newer one, the record's old values are taken out of the sums and its new values added, so a batch costs
-what it changes, not what is in stock. Changes that arrive late, after a newer one of their record, change nothing.
+The newest change of every stock record is kept under ``_records`` of the table. When a batch
+brings a newer one, the record's old values are taken out of the sums and its new values added.
+Changes that arrive late, after a newer one of their record, change nothing. A batch is compared with
+the kept records by one shuffle of those that it touches, so its cost grows with its rows and a scan of what is kept.
 
 Each batch writes its signed sums as a slice of its own; the table is the sum of all slices. A
-batch replayed after a restart starts from the state before it and replaces its slice. For
-many records choose the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``), which keeps state on disk.
+batch replayed after a restart is compared only with the batches before it, and replaces its slices.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hazmart.operators.relational import keep_members
 from hazmart.plans.inventory import QUANTITIES, STOCK_KEY, with_nets, with_owner_and_price, with_values
@@ -39,28 +36,36 @@ def read_change_stream(spark: SparkSession, folder: str, files_per_batch: int |
     return reader.parquet(folder)
 
 
-def _replaced_values(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The values a record no longer has (sign -1) and those it has now (sign 1)."""
-    before = newest = state.get if state.exists else (None, None)
-    for rows in batches:
-        change_id, values = rows.loc[rows["change_id"].idxmax(), ["change_id", "record"]]
-        if newest[0] is None or change_id > newest[0]:
-            newest = (int(change_id), values)
-    if newest[0] == before[0]:
-        return
-    state.update(newest)
-    if newest[1] != before[1]:
-        moved = [(values, sign) for values, sign in ((before[1], -1), (newest[1], 1)) if values is not None]
-        yield pd.DataFrame(moved, columns=["record", "sign"])
+#: A record as of its newest change, and what it ``replaced``. Both are NULL where the record doesn't count.
+_KEPT = T.StructType([T.StructField("stock_id", T.LongType()), T.StructField("change_id", T.LongType()),
+                      T.StructField("record", INVENTORY_QUANTITY), T.StructField("replaced", INVENTORY_QUANTITY),
+                      T.StructField("batch_id", T.LongType())])
 
 
-def signed_records(changes: DataFrame) -> DataFrame:
-    """A stream of stock records with ``sign``: -1 for values that no longer hold, 1 for new ones. Only positive stock counts."""
+def signed_records(changes: DataFrame, batch_id: int, target: str) -> DataFrame:
+    """Stock records with ``sign``: -1 for values that no longer hold after a batch, 1 for new ones. Only positive stock counts."""
+    spark, folder = changes.sparkSession, os.path.join(target, "_records")
     counts = (F.col("change_type") != "delete") & (F.col("qty_in_warehouse") > 0)
-    record = F.when(counts, F.to_json(F.struct(*INVENTORY_QUANTITY.fieldNames())))
-    moved = changes.select("stock_id", "change_id", record.alias("record")).groupBy("stock_id").applyInPandasWithState(
-        _replaced_values, "record string, sign long", "change_id long, record string", "update", GroupStateTimeout.NoTimeout)
-    return moved.select(F.from_json("record", INVENTORY_QUANTITY).alias("r"), "sign").select("r.*", "sign")
+    record = F.when(counts, F.struct(*INVENTORY_QUANTITY.fieldNames()))
+    new = changes.select("stock_id", "change_id", record.alias("record"), F.lit(True).alias("new"))
+    try:
+        kept = spark.read.schema(_KEPT).parquet(folder).where(F.col("batch_id") < batch_id)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        kept = spark.createDataFrame([], _KEPT)
+    before = keep_members(kept.select("stock_id", "change_id", "record", F.lit(False).alias("new")), changes, "stock_id")
+    earlier = F.when(~F.col("new"), F.col("change_id"))
+    newest = new.unionByName(before).groupBy("stock_id").agg(
+        F.max("change_id").alias("change_id"), F.max_by("record", "change_id").alias("record"),
+        F.max(earlier).alias("_earlier"), F.max_by("record", earlier).alias("replaced"))
+    newest = newest.where(F.col("_earlier").isNull() | (F.col("change_id") > F.col("_earlier"))).drop("_earlier")
+    path = os.path.join(folder, f"batch_id={batch_id}")
+    newest.write.mode("overwrite").parquet(path)
+    moved = spark.read.schema(newest.schema).parquet(path).where(~F.col("record").eqNullSafe(F.col("replaced")))
+    both = F.array(F.struct(F.col("replaced").alias("r"), F.lit(-1).cast("long").alias("sign")),
+                   F.struct(F.col("record").alias("r"), F.lit(1).cast("long").alias("sign")))
+    return moved.select(F.inline(both)).where("r is not null").select("r.*", "sign")
 
 
 def _slice_sums(records: DataFrame, inputs: Inputs) -> DataFrame:
@@ -74,9 +79,9 @@ def _slice_sums(records: DataFrame, inputs: Inputs) -> DataFrame:
 def stock_from_changes(changes: DataFrame, inputs: Inputs, target: str, checkpoint: str) -> StreamingQuery:
     """Keep the quantity table at ``target`` current as stock changes arrive; read it with :func:`read_quantities`."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        _slice_sums(batch, inputs).write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
+        _slice_sums(signed_records(batch, batch_id, target), inputs).write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
 
-    return (signed_records(changes).writeStream.queryName("stock_from_changes").outputMode("update")
+    return (changes.writeStream.queryName("stock_from_changes")
             .option("checkpointLocation", checkpoint).foreachBatch(write).start())
 
 

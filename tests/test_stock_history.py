@@ -68,5 +68,15 @@ def test_quantity_table_follows_changes_over_a_restart(spark, scratch):
     assert sum(r["qty_in_warehouse"] for r in rows_of(kept)) == 2 * (4 + 5 + 2)  # each record at two prices
 
 
+def test_records_are_kept_in_the_table_and_not_as_stream_state(spark, scratch):
+    folder, target, checkpoint = (os.path.join(scratch, p) for p in ("in", "out", "checkpoint"))
+    frame(spark, "stock_change", [change(1, 1, "2025-01-01", 10)]).write.parquet(folder)
+    query = stock.stock_from_changes(stock.read_change_stream(spark, folder, None), make_inputs(spark, **stock_world([])), target, checkpoint)
+    query.processAllAvailable()
+    query.stop()
+    assert not any(progress["stateOperators"] for progress in query.recentProgress)
+    assert not stock.read_quantities(spark, target).isEmpty()
+
+
 def test_quantity_table_is_empty_before_the_first_batch(spark, scratch):
     assert stock.read_quantities(spark, os.path.join(scratch, "none")).isEmpty()

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,11 +41,14 @@ def append_new(batch: DataFrame, batch_id: int, target: str, keys: Sequence[str]
     Copies of a row must agree in ``time_column``, whose month says where to look for them. NULL keys equal each other.
     """
     spark, schema = batch.sparkSession, batch.schema
-    fresh = batch.withColumn(_MONTH, F.trunc(time_column, "month")).dropDuplicates(list(keys))
-    earlier = _slices(spark, target, schema).where(F.col(_BATCH) < batch_id)
-    seen = earlier.join(fresh.select(_MONTH).distinct(), _MONTH, "left_semi").select(*[F.col(k).alias(f"_{k}") for k in keys])
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    fresh = batch.withColumn(_MONTH, F.trunc(time_column, "month"))
+    months = [r[0] for r in fresh.select(_MONTH).distinct().collect()]  # so that only their folders are read
+    earlier = _slices(spark, target, schema).where((F.col(_BATCH) < batch_id) & F.col(_MONTH).isin(months))
+    rest = [c for c in fresh.columns if c not in keys]
+    seen = earlier.select(*keys, F.lit(None).cast(fresh.select(*rest).schema).alias("_rest"), F.lit(True).alias("_seen"))
+    both = fresh.select(*keys, F.struct(*rest).alias("_rest"), F.lit(False).alias("_seen")).unionByName(seen)
+    new = both.groupBy(*keys).agg(F.max("_seen").alias("_seen"), F.first("_rest").alias("_rest")).where("not _seen")
+    new = new.select(*keys, "_rest.*").select(*fresh.columns).hint("rebalance", _MONTH)
     path = os.path.join(target, f"{_BATCH}={batch_id}")
-    new = fresh.join(seen, same, "left_anti").hint("rebalance", _MONTH)
     new.write.mode("overwrite").partitionBy(_MONTH).parquet(path)
     return _slices(spark, target, schema).where(F.col(_BATCH) == batch_id).select(*schema.fieldNames())

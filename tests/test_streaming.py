@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import time
 
@@ -61,6 +62,16 @@ def test_a_replayed_batch_adds_nothing(spark, scratch):
     assert read_appended(spark, scratch, TRAN_LOG).count() == 4
 
 
+def test_a_batch_reads_only_the_months_that_it_touches(spark, scratch):
+    add = lambda batch_id, *rows: append_new(frame(spark, "tran_log", rows), batch_id, scratch, ["tran_log_id"], "started_at").count()
+    assert add(0, _row(1, "2024-01-01 08:00:00"), _row(2, "2024-03-01 08:00:00")) == 2
+    [january] = glob.glob(f"{scratch}/batch_id=0/_month=2024-01-01/*.parquet")
+    with open(january, "wb") as file:
+        file.write(b"not a table")  # damaged on purpose for this test
+    os.remove(os.path.join(os.path.dirname(january), f".{os.path.basename(january)}.crc"))
+    assert add(1, _row(2, "2024-03-01 08:00:00"), _row(3, "2024-03-02 08:00:00")) == 1
+
+
 def test_hourly_windows_count_late_rows_and_close_after_the_lateness(spark, scratch):
     folder, target, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
     os.makedirs(folder)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hazmart.llm.components import components
 from hazmart.llm.hashing import numbered, shingle_hashes, text_slices, word_hashes
-from hazmart.llm.tables import checkpointed, stored
+from hazmart.llm.tables import checkpointed, of_ids, stored
 
 LEAST_SIMILARITY = 0.8
 #: Documents of a band that are compared with one another at once.
@@ -97,7 +97,7 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     pairs = checkpointed(pairs)
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    own = stored(texts.join(ids, "id", "left_semi"), "texts")
+    own = stored(of_ids(texts, ids), "texts")
     with_a = pairs.join(own.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     both = with_a.join(own.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long").distinct()
@@ -140,7 +140,7 @@ def _links_in_blocks(rows: DataFrame, texts: DataFrame, kind: str, agreement: Ag
     schema = "band long, x int, y int, id long, component long, side int, sketch binary, bands array<int>"
     grouped = rows.groupBy(*block).agg(F.collect_list(F.struct(*members)).alias("members"))
     some = stored(grouped.select(*block, "members").mapInArrow(partnered, schema), "blocks")
-    with_text = some.join(texts.join(some.select("id").distinct(), "id", "left_semi"), "id")
+    with_text = some.join(of_ids(texts, some), "id")
     grouped = with_text.groupBy(*block).agg(F.collect_list(F.struct(*members, "text")).alias("members"))
     return checkpointed(grouped.select("band", "members").mapInArrow(linked, "a long, b long").distinct())
 

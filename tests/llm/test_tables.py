@@ -1,4 +1,4 @@
-"""Steps whose results are kept leave no shuffle files behind."""
+"""Steps whose results are kept leave no shuffle files behind, and rows are chosen by id before they are shuffled."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import glob
 import os
 import time
 
-from hazmart.llm.tables import checkpointed, stored
+from hazmart.llm.tables import checkpointed, of_ids, stored
 
 
 def shuffle_files(spark) -> set[str]:
@@ -23,3 +23,11 @@ def test_kept_results_leave_no_shuffle_files(spark):
     while own() and time.time() < until:
         time.sleep(0.2)
     assert not own()
+
+
+def test_rows_of_ids_are_found_before_the_shuffle(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 7) as id", "cast(id as string) as text").unionByName(spark.createDataFrame([(40, "again")], "id long, text string"))
+    ids = spark.createDataFrame([(i,) for i in (None, 0, 7, 40, 40, 19_999, -3)], "id long")
+    found = of_ids(rows, ids)
+    assert sorted((r.id, r.text) for r in found.collect()) == [(0, "0"), (40, "40"), (40, "again"), (19_999, "19999")]
+    assert of_ids(rows, ids.limit(0)).count() == 0

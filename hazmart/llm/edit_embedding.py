@@ -65,10 +65,14 @@ def _waits() -> list[bytes]:
     return [row.tobytes() for row in (following - steps + 1).astype(np.uint8)]
 
 
-def walk(codes: np.ndarray) -> np.ndarray:
-    """The number of steps after which the walk has left each character of a text (its code points)."""
-    waits, last, step = _waits(), PERIOD - 1, 0
-    kinds, parts = _kinds(codes), []
+def walk(codes: np.ndarray, done: np.ndarray | None = None) -> np.ndarray:
+    """The number of steps after which the walk has left each character of a text (its code points).
+
+    ``done`` are those of its first characters, if they are known.
+    """
+    parts = [] if done is None else [done]
+    waits, last, step = _waits(), PERIOD - 1, int(done[-1]) if done is not None and len(done) else 0
+    kinds = _kinds(codes[0 if done is None else len(done):])
     for start in range(0, len(kinds), PART):
         steps: list[int] = []
         add = steps.append
@@ -99,12 +103,11 @@ def places(length: int) -> np.ndarray:
     return choices[np.arange(BITS), (choices < length).argmax(axis=1)]
 
 
-def fingerprint(text: str) -> np.ndarray:
-    """The bits of a text as eight numbers; all zero for an empty text."""
-    if not text:
-        return np.zeros(BITS // 64, np.uint64)
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    ends = walk(codes)
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _bits(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     at = places(int(ends[-1]))
     character, gram = np.searchsorted(ends, at, "right"), np.zeros(BITS, np.uint64)
     for before in range(GRAM):
@@ -113,17 +116,42 @@ def fingerprint(text: str) -> np.ndarray:
     return np.packbits((hashed >> np.uint64(63)).astype(np.uint8)).view(np.uint64)
 
 
-def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """``df`` with the fingerprint of its column ``text`` (null: empty) as ``name``, an array of eight numbers."""
+def fingerprints(texts: list[str]) -> list[np.ndarray]:
+    """The bits of each text as eight numbers; all zero for an empty text. What a text has in common with the beginning of the first is walked once."""
+    found, first, walked = [], np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    for text in texts:
+        codes = _codes(text)
+        size = min(len(codes), len(first))
+        differing = np.flatnonzero(codes[:size] != first[:size])
+        ends = walk(codes, walked[:differing[0] if len(differing) else size])
+        if not found:
+            first, walked = codes, ends
+        found.append(_bits(codes, ends) if text else np.zeros(BITS // 64, np.uint64))
+    return found
+
+
+def fingerprint(text: str) -> np.ndarray:
+    return fingerprints([text])[0]
+
+
+def with_fingerprints(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """``df`` with the fingerprints of its text columns (null: empty), arrays of eight numbers. ``names`` has the new column's name for each text column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(x.as_py() or "") for x in batch.column(text)]
-            flat = np.concatenate([np.zeros(0, np.uint64), *prints]).view(np.int64)
-            column = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, BITS // 64, dtype=np.int32), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, name])
+            rows = zip(*[batch.column(text) for text in names])
+            prints = [fingerprints([x.as_py() or "" for x in row]) for row in rows]
+            columns = []
+            for i in range(len(names)):
+                flat = np.concatenate([np.zeros(0, np.uint64), *[row[i] for row in prints]]).view(np.int64)
+                columns.append(pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, BITS // 64, dtype=np.int32), pa.array(flat)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *names.values()])
 
-    return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(name, T.ArrayType(T.LongType()))]))
+    return df.mapInArrow(run, T.StructType([*df.schema.fields, *[T.StructField(name, T.ArrayType(T.LongType())) for name in names.values()]]))
+
+
+def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
+    return with_fingerprints(df, {text: name})
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:

@@ -6,9 +6,12 @@ of a band would take the square of its size, so:
 
 1. All documents of a band are compared with its smallest id. Copies of one text, however many,
    are linked by that alone.
-2. Bands that still hold different groups are cut into blocks of bounded size, and every two blocks meet in a
+2. Where a band still holds different groups, documents leave it if no text of the band can be similar: too
+   many of their runs occur in no other document. So edited copies of one text, each too different
+   from all others, are not compared with one another.
+3. Bands that hold different groups even then are cut into blocks of bounded size, and every two blocks meet in a
    task. Sketches tell there which documents have a partner in another group that looks alike.
-3. Only those are sent with their texts. A task compares the pairs that look most alike first, and leaves out
+4. Only those are sent with their texts. A task compares the pairs that look most alike first, and leaves out
    pairs that are in one group by then. So it returns fewer links than it has documents.
 
 A pair that shares several bands is compared in the first of them. No candidate that looks alike is left out.
@@ -30,6 +33,8 @@ from hazmart.llm.tables import checkpointed, of_ids, stored
 LEAST_SIMILARITY = 0.8
 #: Documents of a band that are compared with one another at once.
 BLOCK = 512
+#: Bands of so many documents are compared without a look at the runs that only one document has.
+FEW = 4
 
 #: How many places of two arrays of sketches agree (along the last axis).
 Agreement = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -69,7 +74,7 @@ def link(items: DataFrame, texts: DataFrame, kind: str, agreement: Agreement, le
     sketches = checkpointed(items.select("id", "sketch", short).join(keys.select("id").distinct(), "id", "left_semi"))
     first = keys.where("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
     links = checkpointed(_similar_pairs(_alike(first, sketches, kind, agreement, least), texts))
-    blocks = _blocks(keys, sketches, components(links))
+    blocks = _blocks(keys, sketches, components(links), texts)
     return links.unionByName(_links_in_blocks(blocks, texts, kind, agreement, least))
 
 
@@ -103,14 +108,54 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long").distinct()
 
 
-def _blocks(keys: DataFrame, sketches: DataFrame, groups: DataFrame) -> DataFrame:
+def _of_different_groups(grouped: DataFrame) -> DataFrame:
+    """The rows of bands that hold more than one group, with the number of documents of the band, ``size``."""
+    bands = grouped.groupBy("band").agg(F.min("component").alias("_x"), F.max("component").alias("_y"), F.count("*").alias("size")).where("_x < _y")
+    return grouped.join(bands.select("band", "size"), "band")
+
+
+def _largest_partners(texts: DataFrame) -> DataFrame:
+    """``id``, ``runs`` (number of runs of five words) and ``most``: a text of ``texts`` with more runs cannot be similar to this one.
+
+    Of n runs, those that only this text has are missing in the other. With c left, a similarity s needs a text of c (1 + s) / s - n runs or fewer.
+    It is null if no text can be. Of a repeated id, ``runs`` is that of the shortest text and ``most`` the largest of all its texts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                sets = shingle_sets(part.column("text"))
+                sizes = np.array([len(x) for x in sets])
+                owner = pa.array(np.repeat(np.arange(len(sets)), sizes))
+                yield pa.RecordBatch.from_arrays([part.column("id").take(owner), part.column("content").take(owner), pa.array(np.repeat(sizes, sizes)),
+                                                  pa.array(np.concatenate(sets).view(np.int64))], ["id", "content", "runs", "run"])
+
+    each = texts.select("id", "text", F.xxhash64("text").alias("content")).dropDuplicates(["id", "content"])
+    runs = each.mapInArrow(run, "id long, content long, runs long, run long")
+    text = ["id", "content"]
+    alone = runs.groupBy("run").agg(F.count("*").alias("_n"), *[F.min(name).alias(name) for name in text]).where("_n = 1")
+    per_text = runs.groupBy(*text).agg(F.first("runs").alias("runs")).join(alone.groupBy(*text).agg(F.count("*").alias("alone")), text, "left")
+    shared = F.col("runs") - F.coalesce("alone", F.lit(0))
+    most = shared * ((1 + LEAST_SIMILARITY) / LEAST_SIMILARITY) - F.col("runs") + 1e-6
+    possible = F.when(most >= F.col("runs") * LEAST_SIMILARITY, most)
+    return per_text.groupBy("id").agg(F.min("runs").alias("runs"), F.max(possible).alias("most"))
+
+
+def _blocks(keys: DataFrame, sketches: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     """The documents of bands that hold more than one group, once for each pair of blocks (``band``, ``x``, ``y``) that they are in.
 
     ``side`` tells the blocks of a pair apart; it is 2 where a block meets itself.
     """
     grouped = keys.join(groups, "id", "left").select("id", "band", F.coalesce("component_id", "id").alias("component"))
-    bands = grouped.groupBy("band").agg(F.min("component").alias("_x"), F.max("component").alias("_y"), F.count("*").alias("_n")).where("_x < _y")
-    rows = grouped.join(bands.select("band", F.ceil(F.col("_n") / BLOCK).cast("int").alias("blocks")), "band")
+    rows = checkpointed(_of_different_groups(grouped))
+    many = rows.where(F.col("size") > FEW).drop("size")
+    partners = checkpointed(_largest_partners(of_ids(texts, many)))
+    many = many.join(partners, "id")
+    shortest = many.groupBy("band").agg(F.min("runs").alias("shortest"))
+    many = many.join(shortest, "band").where("most >= shortest").select("id", "band", "component")
+    rows = rows.where(F.col("size") <= FEW).unionByName(_of_different_groups(many))
+    rows = rows.withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
     rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     x, y = F.least("own", "other"), F.greatest("own", "other")

@@ -73,3 +73,12 @@ def test_column_expressions_agree_with_the_bits(spark):
     assert len(got) == 3 and all(len(r.a) == 128 for r in got)
     assert all(abs(r.near - alike(r.text or "", r.other or "")) < 1e-12 for r in got)
     assert edit_embedding.with_fingerprint(rows.limit(0), "text", "a").count() == 0
+
+
+def test_texts_that_begin_alike_have_the_fingerprints_they_have_alone():
+    rng = random.Random(3)
+    text = " ".join(words(rng, 200))
+    others = ["", text, text[:500], text[:500] + " ".join(words(rng, 80)), "x" + text, text + " more", "\U0001f600"]
+    for first in others:
+        for other, found in zip(others, edit_embedding.fingerprints([first, *others])[1:]):
+            assert (found == edit_embedding.fingerprint(other)).all()

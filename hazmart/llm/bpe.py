@@ -44,7 +44,7 @@ _SAFE_CUT = regex.compile(r"(?<=\S)(?=\s)")
 #: The same for the two commonest blanks, which is faster.
 _WORD_CUT = re.compile(r"(?=[ \n])(?<=\S)")
 #: Characters of the words that a process remembers before it starts anew.
-KNOWN_CHARS = 1_500_000
+KNOWN_CHARS = 4_000_000
 
 #: The ids of a word or longer part, the same joined by commas, and the bytes that they stand for.
 Encoded = tuple[list[int], str, bytes]

@@ -50,3 +50,17 @@ def test_encoding_and_decoding_round_trip_in_spark(spark):
     back = {r.doc_id: r.text for r in bpe.decode_documents(bpe.encode_documents(rows, path), path).collect()}
     assert back == {1: "One text", 2: ""}
     assert bpe.token_digests(rows.limit(0), path).count() == 0
+
+
+def test_words_of_a_large_vocabulary_are_encoded_once():
+    own, asked = bpe.Codec(bpe.vocabulary_path()), []
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            asked.extend(words)
+            return tokenizer.encode_batch_fast(words, **options)
+
+    tokenizer, own.tokenizer = own.tokenizer, Counting()
+    texts = [" ".join(f"word{i}" for i in range(start, start + 2_000)) for start in range(0, 240_000, 2_000)]
+    assert own.encode(texts) == own.encode(texts)
+    assert len(asked) == len(set(asked))

@@ -31,3 +31,9 @@ def test_rows_of_ids_are_found_before_the_shuffle(spark):
     found = of_ids(rows, ids)
     assert sorted((r.id, r.text) for r in found.collect()) == [(0, "0"), (40, "40"), (40, "again"), (19_999, "19999")]
     assert of_ids(rows, ids.limit(0)).count() == 0
+
+
+def test_ids_are_joined_after_the_bitmap(spark):
+    found = of_ids(spark.range(100).selectExpr("id", "'text' as text"), spark.range(8, 13))
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert ["_map" in line for line in joins[:2]] == [False, True]  # the outer join comes last
